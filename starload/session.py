@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def fresh_database(spark: SparkSession, purpose: str) -> str:
     """Create a new catalog database with its files under the checkpoint root."""
-    name = f"starload_{purpose}_{uuid.uuid4().hex[:12]}"
+    name = f"starload_{purpose.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     location = scratch_folder(spark, f"db-{purpose}")
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
