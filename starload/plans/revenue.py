@@ -218,7 +218,8 @@ def product_price_by_month_of(fact: DataFrame) -> DataFrame:
         .agg(
             F.min("unit_price").alias("min_unit_price"),
             F.max("unit_price").alias("max_unit_price"),
-            F.avg("unit_price").cast("double").alias("avg_unit_price"),
+            # Exact decimal sum, one division in double: Spark's decimal avg keeps only 8 places.
+            (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_unit_price"),
             F.count(F.lit(1)).alias("lines"),
         )
     )
