@@ -71,6 +71,18 @@ def fact_lines(detail: DataFrame, batches: Iterable[int] | None = None) -> DataF
     )
 
 
+def dated_orders(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """batch_no, order_date of each header copy that has at least one line in its batch.
+
+    These are the order dates the fact rows carry, so their per-batch maximum is
+    the fact's.  The lines are cut down to their distinct order keys with a partial
+    aggregate before the shuffle, and the headers are semi-joined to them, which
+    moves far less data than joining every line.
+    """
+    keys = fact_lines(detail).select(*JOIN_KEYS).distinct()
+    return fact_headers(header).select(*JOIN_KEYS, "order_date").join(keys, JOIN_KEYS, "left_semi")
+
+
 def batch_facts(
     header: DataFrame,
     detail: DataFrame,

@@ -32,8 +32,9 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
 def batch_marks(stored: DataFrame, facts: DataFrame, batches: DataFrame) -> DataFrame:
     """mark per batch_no when loading batches in ascending order.
 
-    stored: the stored fact before batch 0; facts: FACT(b) rows of all batches with
-    batch_no; batches: one row per batch_no that exists (a batch with no fact rows
+    stored: the stored fact before batch 0; facts: rows with batch_no and
+    order_date, either FACT(b) rows of all batches or the dated orders they come
+    from (only each batch's greatest order_date matters); batches: one row per batch_no that exists (a batch with no fact rows
     still gets a mark).  Batch 0 is the initial load and is appended whole, so its
     mark is informational only; later batches are cut at their mark.  Returns
     batch_no, mark, batch_max (greatest order date of the batch's fact rows).

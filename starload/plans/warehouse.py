@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dedup import distinct_rows
-from starload.operators.fact import batch_facts, sales_fact
+from starload.operators.fact import batch_facts, dated_orders, sales_fact
 from starload.operators.marks import after_mark, batch_marks, drop_reason, high_water_mark
 from starload.schemas import FACT_COLUMNS, SALES_ORDER
 from starload.sources import Sources, bind_columns
@@ -37,7 +37,7 @@ def cut_batches(stored: DataFrame, header: DataFrame, detail: DataFrame) -> Data
     the number of extracts, never by the data.
     """
     facts = batch_facts(header, detail)
-    marks = batch_marks(stored, facts, header_batches(header)).select("batch_no", "mark")
+    marks = batch_marks(stored, dated_orders(header, detail), header_batches(header)).select("batch_no", "mark")
     cut = facts.join(F.broadcast(marks), "batch_no", "left")
     return cut.withColumn("loaded", (F.col("batch_no") == 0) | F.coalesce(after_mark(F.col("mark")), F.lit(False)))
 
@@ -83,8 +83,9 @@ def increment_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = cut.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_if("loaded").alias("appended")
     )
-    facts = batch_facts(s.order_header, s.order_detail)
-    marks = batch_marks(s.staged_sales_order, facts, header_batches(s.order_header))
+    marks = batch_marks(
+        s.staged_sales_order, dated_orders(s.order_header, s.order_detail), header_batches(s.order_header)
+    )
     return (
         marks.where(F.col("batch_no") > 0)
         .join(counts, "batch_no", "left")
