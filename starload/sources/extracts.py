@@ -58,17 +58,22 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).load(path)
 
 
-def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A comma-separated extract with a header line, every column as text.
 
     Quotes inside quoted fields are doubled, as the order system writes them.  No
     schema is inferred: typing happens by column name in bind_columns, so files
-    with a different column order or extra columns load correctly.
+    with a different column order or extra columns load correctly.  Blanks around
+    values are kept, since trailing blanks tell names apart.  A line break
+    inside a quoted field needs multiline=True, which makes Spark read each file
+    whole in one task; by default files are split into many tasks.
     """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
