@@ -29,7 +29,7 @@ from starload.operators.fact import sales_fact
 from starload.operators.marks import high_water_mark
 from starload.plans.oracle_sql import BATCH_FACTS_CTE, REPLAY_CTE, text, ts
 from starload.schemas import CUSTOMER, PRODUCT, SALES_ORDER, TargetTable
-from starload.session import fresh_database
+from starload.session import checkpoint_root, fresh_database
 from starload.sinks import catalog
 from starload.sources import Sources, bind_columns
 
@@ -90,9 +90,12 @@ class StagingLoader:
         """Append the batch's rows after the stored mark; returns the rows appended.
 
         The mark is read once, before the write, and used as a literal, so the
-        returned rows do not change once they are stored.
+        returned rows do not change once they are stored.  The rows are
+        checkpointed to the session's checkpoint folder first: the emptiness test
+        and the append then read them instead of running the batch's join twice.
         """
-        rows = self.increment(header, detail, batch, self.mark())
+        checkpoint_root(self.spark)
+        rows = self.increment(header, detail, batch, self.mark()).checkpoint()
         if not rows.isEmpty():
             catalog.append_rows(rows, self.fact_table, SALES_ORDER)
         return rows
