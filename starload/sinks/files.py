@@ -9,20 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Writer tasks per partition value.  Rows of one month are spread over this many
-# tasks by a hash of the whole row, so a month holding a third of all rows is still
-# written in parallel, while a month never scatters into more than this many files
-# per write.
-WRITERS_PER_PARTITION = 16
-
-
-def write_partitioned(
-    df: DataFrame, path: str, partition_columns: list[str], writers: int = WRITERS_PER_PARTITION
-) -> None:
-    """Write df under path, one folder per partition value; reruns replace partitions."""
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers))
+def write_partitioned(df: DataFrame, path: str, partition_columns: list[str]) -> None:
+    """Write df under path, one folder per partition value; reruns replace partitions.
+
+    The rebalance hint shuffles rows by their partition values and lets adaptive
+    execution cut each value's rows into tasks of the advisory partition size
+    (spark.sql.adaptive.advisoryPartitionSizeInBytes), merging small values and
+    splitting large ones.  A month holding a third of all rows is then written by
+    as many tasks as its size needs, and every file stays near the advisory size.
+    """
     (
-        df.repartition(*[F.col(c) for c in partition_columns], spread)
+        df.hint("rebalance", *partition_columns)
         .sortWithinPartitions(*partition_columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
