@@ -8,10 +8,14 @@ a join.
 
 The model is an ordinary least-squares line through each product's series, fitted
 with five sums per product (n, sum x, sum y, sum xy, sum x squared): one partial
-aggregate, no Python on the executors.  Forecasts extend the line HORIZON months
-past the last month, floored at zero.  A product with a single month of history
-has no trend and is forecast at its mean.  Only the trailing WINDOW_MONTHS months
-are fitted, so an old product's forecast follows its recent demand.
+aggregate, no Python on the executors.  Forecasts extend a damped form of the line,
+mean + damping * slope * (x - mean x), HORIZON months past the last month, floored
+at zero.  The damping is learned: the last HORIZON months are held out, every
+damping of DAMPINGS forecasts them from the months before, and the one with the
+least absolute error is used (demand without a real trend is best forecast by its
+mean, damping 0).  A product with a single month of history has no trend and is
+forecast at its mean.  Only the trailing WINDOW_MONTHS months are fitted, so an old
+product's forecast follows its recent demand.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from starload.sources import Sources
 
 HORIZON = 3
 WINDOW_MONTHS = 24
+# Trend dampings tried on held-out months: 0 is the window mean, 1 the fitted line.
+DAMPINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def month_of(col: str = "order_date") -> Column:
@@ -63,7 +69,10 @@ def monthly_demand(sold: DataFrame, window_months: int = WINDOW_MONTHS) -> DataF
 
 
 def trend_lines(demand: DataFrame) -> DataFrame:
-    """product_id, history_months, slope, intercept of quantity on month_index."""
+    """product_id, history_months, slope, and the means of month_index and quantity.
+
+    The least-squares line passes through (mean_index, mean_quantity).
+    """
     x = F.col("month_index").cast("double")
     y = F.col("quantity").cast("double")
     sums = demand.groupBy("product_id").agg(
@@ -80,32 +89,97 @@ def trend_lines(demand: DataFrame) -> DataFrame:
         "product_id",
         n.cast("int").alias("history_months"),
         slope.alias("slope"),
-        ((sy - slope * sx) / n).alias("intercept"),
+        (sx / n).alias("mean_index"),
+        (sy / n).alias("mean_quantity"),
     )
 
 
-def forecast_demand(sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS) -> DataFrame:
-    """product_id, forecast_month, forecast_quantity, trend_per_month, history_months."""
+def forecast_demand(
+    sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS, damping: float = 1.0
+) -> DataFrame:
+    """product_id, forecast_month, forecast_quantity, trend_per_month, history_months.
+
+    forecast = mean + damping * slope * (x - mean x): damping 1 extends the fitted
+    line, damping 0 forecasts the window mean.
+    """
     lines = trend_lines(monthly_demand(sold, window_months))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
     # month_index of the last month is window_months - 1 for every product.
     at = F.lit(window_months - 1) + F.col("ahead")
+    # Adding 0.0 turns the -0.0 of a zero damping times a falling slope into 0.0.
+    trend = F.lit(float(damping)) * F.col("slope") + F.lit(0.0)
     return lines.select("*", ahead).select(
         "product_id",
         F.add_months(last_month(sold), F.col("ahead")).alias("forecast_month"),
-        F.greatest(F.col("intercept") + F.col("slope") * at, F.lit(0.0)).alias("forecast_quantity"),
-        F.col("slope").alias("trend_per_month"),
+        F.greatest(F.col("mean_quantity") + trend * (at - F.col("mean_index")), F.lit(0.0)).alias("forecast_quantity"),
+        trend.alias("trend_per_month"),
         "history_months",
     )
 
 
+def backtest(
+    sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS, dampings: tuple[float, ...] = DAMPINGS
+) -> DataFrame:
+    """Held-out mean absolute error per forecast month and damping.
+
+    One row per (forecast_month, damping): products forecast, actual quantity, the
+    damped trend's error and the error of the plain window mean (damping 0).
+    """
+    train = sold.where(F.col("month") <= F.add_months(last_month(sold), -horizon))
+    lines = trend_lines(monthly_demand(train, window_months))
+    last_train = last_month(train)
+    ahead = F.months_between("forecast_month", last_train).cast("int")
+    actual = sold.select("product_id", F.col("month").alias("forecast_month"), "quantity")
+    months = lines.select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
+    ).select("*", F.add_months(last_train, F.col("ahead")).alias("forecast_month"))
+    scored = months.join(actual, ["product_id", "forecast_month"], "left").select(
+        "forecast_month",
+        "mean_quantity",
+        (F.col("slope") * (F.lit(window_months - 1) + F.col("ahead") - F.col("mean_index"))).alias("step"),
+        F.coalesce("quantity", F.lit(0)).cast("double").alias("actual"),
+        F.explode(F.array(*[F.lit(float(d)) for d in dampings])).alias("damping"),
+    )
+    forecast = F.greatest(F.col("mean_quantity") + F.col("damping") * F.col("step"), F.lit(0.0))
+    return scored.groupBy("forecast_month", "damping").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("actual").alias("actual_quantity"),
+        F.avg(F.abs(forecast - F.col("actual"))).alias("trend_mae"),
+        F.avg(F.abs(F.greatest(F.col("mean_quantity"), F.lit(0.0)) - F.col("actual"))).alias("mean_mae"),
+    )
+
+
+def best_damping(sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS) -> float:
+    """The damping with the least held-out error; ties go to the smaller damping.
+
+    One row per grid value reaches the driver.
+    """
+    errors = (
+        backtest(sold, horizon, window_months)
+        .groupBy("damping")
+        .agg(F.sum(F.col("trend_mae") * F.col("products")).alias("error"))
+        .collect()
+    )
+    if not errors:
+        return 1.0
+    return min(errors, key=lambda r: (r["error"], r["damping"]))["damping"]
+
+
 def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order quantity per product forecast for the three months after the last one sold.
 
-    The monthly sales (one row per product and month) are checkpointed to the
+    The trend's damping is the one that forecast the last three months best when
+    they were held out.  The monthly sales (one row per product and month) are checkpointed to the
     session's checkpoint folder, so the last-month scalar, the dense grid and the
     fit all read them instead of rebuilding the fact.
     """
     checkpoint_root(spark)
     sold = monthly_sales(warehouse_fact_of(Sources(spark, sf_dir))).checkpoint()
-    return forecast_demand(sold)
+    return forecast_demand(sold, damping=best_damping(sold))
+
+
+def demand_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out error of the damped trend for each damping, next to the window mean."""
+    checkpoint_root(spark)
+    sold = monthly_sales(warehouse_fact_of(Sources(spark, sf_dir))).checkpoint()
+    return backtest(sold)

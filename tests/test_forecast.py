@@ -81,3 +81,44 @@ def test_matches_brute_force_fit(spark):
     assert set(got) == set(want)
     for key, value in want.items():
         assert math.isclose(got[key], value, rel_tol=1e-9, abs_tol=1e-6), key
+
+
+def _monthly_rows(series, start):
+    price = Decimal("1.0000")
+    rows, order = [], 0
+    for product, qtys in series.items():
+        for i, q in enumerate(qtys):
+            if q is not None:
+                order += 1
+                day = _add_months(start, i)
+                rows.append((order, dt.datetime(day.year, day.month, 3), 1, product, price, q, None, price))
+    return rows
+
+
+def test_backtest_scores_held_out_months(spark):
+    start = dt.date(2023, 1, 1)
+    # product 1 rises by 2 a month; product 2 sells 4 a month but nothing in the last.
+    series = {1: [10, 12, 14, 16, 18, 20, 22], 2: [4, 4, 4, 4, 4, 4, None]}
+    sold = forecast.monthly_sales(_fact(spark, _monthly_rows(series, start)))
+    got = {(r["forecast_month"], r["damping"]): r for r in forecast.backtest(sold).collect()}
+    months = [_add_months(start, 4 + h) for h in range(forecast.HORIZON)]
+    assert sorted({m for m, _ in got}) == months
+    assert sorted({d for _, d in got}) == list(forecast.DAMPINGS)
+    # The undamped trend is exact for product 1 and for product 2 until its empty month.
+    assert [got[(m, 1.0)]["trend_mae"] for m in months] == [0.0, 0.0, 2.0]
+    # Means over the four fitted months: 13 and 4; damping 0 is the mean.
+    assert [got[(m, 1.0)]["mean_mae"] for m in months] == [2.5, 3.5, 6.5]
+    assert [got[(m, 0.0)]["trend_mae"] for m in months] == [2.5, 3.5, 6.5]
+    assert [got[(m, 1.0)]["actual_quantity"] for m in months] == [22.0, 24.0, 22.0]
+    assert all(r["products"] == 2 for r in got.values())
+    assert forecast.best_damping(sold) == 1.0
+
+
+def test_flat_noisy_demand_is_forecast_at_its_mean(spark):
+    start = dt.date(2023, 1, 1)
+    # Made-up demand around 10: the fitted months slope up by 0.25, the held-out months stay at 10.
+    series = {1: [8, 9, 10, 11, 12, 10, 9, 10, 10, 10]}
+    sold = forecast.monthly_sales(_fact(spark, _monthly_rows(series, start)))
+    assert forecast.best_damping(sold) == 0.0
+    got = forecast.forecast_demand(sold, damping=0.0).collect()
+    assert {round(r["forecast_quantity"], 9) for r in got} == {9.9}
