@@ -128,7 +128,6 @@ def backtest(
     train = sold.where(F.col("month") <= F.add_months(last_month(sold), -horizon))
     lines = trend_lines(monthly_demand(train, window_months))
     last_train = last_month(train)
-    ahead = F.months_between("forecast_month", last_train).cast("int")
     actual = sold.select("product_id", F.col("month").alias("forecast_month"), "quantity")
     months = lines.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
