@@ -10,6 +10,7 @@ a sliding window, which a monotone queue yields in constant time per cut.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -144,7 +145,7 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_tokenizer(tokenizer)
         known = Remembered(
-            lambda new: [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(new, add_special_tokens=False)]
+            lambda new: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)]
         )
         ends = np.zeros(library.get_vocab_size() + 1, bool)
         for token, i in library.get_vocab().items():

@@ -12,7 +12,7 @@ _TWO_SPACES = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 # Pieces remembered per task, and the longest piece worth remembering.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 

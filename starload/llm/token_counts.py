@@ -25,7 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep=("doc
 
     def make_worker():
         library = load_tokenizer(tokenizer)
-        pieces = Remembered(lambda new: [len(e.ids) for e in library.encode_batch(new, add_special_tokens=False)])
+        pieces = Remembered(lambda new: [len(e) for e in library.encode_batch_fast(new, add_special_tokens=False)])
 
         def count(texts):
             frequencies = [Counter(pretokens(t)) for t in texts]
