@@ -8,24 +8,24 @@ over its letter groups of the greatest length at which any group is known.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.pretokens import Remembered
-from starload.llm.texts import map_texts, read_documents
+from starload.llm.texts import Numbered, map_texts, read_documents
 
 TEXTS_PER_LANGUAGE = 4000
 # A word is known from this many occurrences in the sample; at most so many words are.
 KNOWN_FROM = 3
-MOST_WORDS = 200_000
+MOST_WORDS = 100_000
 LONGEST_GROUP = 4
 
 UNDETERMINED = "und"
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def labelled_sample(labelled: DataFrame, text: str, lang: str, per_language: int) -> DataFrame:
@@ -41,31 +41,39 @@ def labelled_sample(labelled: DataFrame, text: str, lang: str, per_language: int
 class LanguageModel:
     """Log frequencies of words and letter groups, one value per language."""
 
-    def __init__(self, rows: list, totals: list):
-        """rows: (kind, unit, {language: count}); totals: (kind, language, occurrences, distinct units)."""
-        self.languages = sorted({t[1] for t in totals})
-        size = {(kind, lang): (n, distinct) for kind, lang, n, distinct in totals}
-        self.scores = {
-            (kind, unit): np.array(
-                [
-                    math.log((counts.get(lang, 0) + 0.5) / (n + 0.5 * distinct + 1))
-                    for lang in self.languages
-                    for n, distinct in [size.get((kind, lang), (0, 0))]
-                ]
-            )
-            for kind, unit, counts in rows
-        }
-
-    def word(self, word: str) -> np.ndarray:
-        """The word's score in each language; zeros if not even one of its letters is known."""
-        if (known := self.scores.get((0, word))) is not None:
-            return known
+    def __init__(self, units: list[dict[str, int]], counts: np.ndarray, totals: dict, languages: list[str]):
+        """units: rows of counts by word, then by letter group of length 1, 2 ...; counts: a column per language.
+
+        totals: (kind, language) to occurrences and distinct units, kind being the place in units.
+        """
+        self.units, self.languages = units, languages
+        self.scores = np.log(counts + 0.5)
+        for kind, rows in enumerate(units):
+            size = np.array([totals.get((kind, lang), (0, 0)) for lang in languages]).reshape(-1, 2)
+            self.scores[list(rows.values())] -= np.log(size[:, 0] + 0.5 * size[:, 1] + 1)
+
+    def rows_of(self, word: str) -> list[int]:
+        """The word's row, or else the rows of its known letter groups of the greatest length; maybe none."""
+        if (row := self.units[0].get(word)) is not None:
+            return [row]
         for n in range(LONGEST_GROUP, 0, -1):
-            marked = f"^{word}$" if n > 1 else word
-            groups = (marked[i : i + n] for i in range(len(marked) - n + 1))
-            if found := [s for g in groups if (s := self.scores.get((n, g))) is not None]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            known, marked = self.units[n], f"^{word}$" if n > 1 else word
+            if rows := [known[g] for i in range(len(marked) - n + 1) if (g := marked[i : i + n]) in known]:
+                return rows
+        return []
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row for each word, the mean of its rows; zeros if not even one of its letters is known."""
+        rows = [self.rows_of(w) for w in words]
+        sizes = np.array([len(r) for r in rows], int)
+        each = np.repeat(np.arange(len(words)), sizes)
+        used = self.scores[np.fromiter(chain.from_iterable(rows), int, len(each))] / sizes[each][:, None]
+        return add_rows(each, used, len(words))
+
+
+def add_rows(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each group from 0 to size."""
+    return np.stack([np.bincount(groups, column, size) for column in rows.T], axis=1) if rows.size else np.zeros((size, rows.shape[1]))
 
 
 def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -93,15 +101,22 @@ def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TE
     for g in groups:
         units = units.unionByName(g)
     units = units.groupBy("kind", "lang", "unit").agg(F.sum("n").alias("n")).checkpoint()
-    totals = units.groupBy("kind", "lang").agg(F.sum("n"), F.count("*")).collect()
-    rows = (
+    totals = {(r[0], r[1]): r[2:] for r in units.groupBy("kind", "lang").agg(F.sum("n"), F.count("*")).collect()}
+    languages = sorted({lang for _, lang in totals})
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"_{i}") for i, lang in enumerate(languages)]
+    known = (
         units.groupBy("kind", "unit")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"), F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), *by_language)
         .where(F.col("n") >= KNOWN_FROM)
         .orderBy(F.col("kind") == 0, F.desc("n"), "kind", "unit")
         .limit(MOST_WORDS)
+        .toArrow()
     )
-    return LanguageModel(rows.drop("n").collect(), totals)
+    rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP + 1)]
+    for row, (kind, unit) in enumerate(zip(known["kind"].to_pylist(), known["unit"].to_pylist())):
+        rows[kind][unit] = row
+    counts = [known[f"_{i}"].to_numpy() for i in range(len(languages))]
+    return LanguageModel(rows, np.stack(counts, axis=1) if counts else np.zeros((0, 0)), totals, languages)
 
 
 def _part(text: Column, n: int):
@@ -114,42 +129,36 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text="text", keep=(
     A text without a letter, a null, and any text when no language was learned are `und`
     with score 0.  Of languages with equal scores the first by name wins.
     """
-    letters = regex.compile(r"\p{L}+")
-
-    def make_worker():
-        nothing = np.zeros(len(model.languages))
-
-        def of_run(run: str):
-            words = letters.findall(run.lower())
-            return (len(words) > 0, sum((model.word(w) for w in words), nothing))
-
-        runs = Remembered(lambda new: map(of_run, new))
-
-        def predict(texts):
-            languages, scores = [], []
-            counted = [Counter((t or "").split()) for t in texts]
-            runs.learn(set().union(*counted))
-            for counts in counted:
-                found = [(n, runs[r][1]) for r, n in counts.items() if runs[r][0]]
-                if not found or not model.languages:
-                    languages.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = np.dot([n for n, _ in found], np.array([s for _, s in found]))
-                best = int(np.argmax(total))
-                languages.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-            return languages, scores
-
-        return predict
-
-    return map_texts(docs, make_worker, "lang_pred string, score double", text, keep)
+    def predict(texts):
+        runs = Numbered()
+        counted = [Counter((t or "").split()) for t in texts]
+        found = [np.fromiter(map(runs.__getitem__, c), int, len(c)) for c in counted]
+        words = Numbered()
+        in_runs = [[words[w] for w in LETTERS.findall(run.lower())] for run in runs]
+        sizes = np.array([len(w) for w in in_runs], int)
+        word_scores = model.score_words(list(words))
+        of_runs = word_scores[np.fromiter(chain.from_iterable(in_runs), int, sizes.sum())]
+        run_scores = add_rows(np.repeat(np.arange(len(runs)), sizes), of_runs, len(runs))
+
+        of_text = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+        each = np.concatenate(found)
+        times = np.fromiter(chain.from_iterable(c.values() for c in counted), int, len(each))
+        totals = add_rows(of_text, run_scores[each] * times[:, None], len(texts))
+        has_letters = np.bincount(of_text, sizes[each], len(texts)) > 0
+        if not model.languages:
+            return [[UNDETERMINED] * len(texts), [0.0] * len(texts)]
+        best = totals.argmax(axis=1)
+        share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        languages = [model.languages[b] if h else UNDETERMINED for b, h in zip(best, has_letters)]
+        return languages, np.where(has_letters, share, 0.0)
+
+    return map_texts(docs, lambda: predict, "lang_pred string, score double", text, keep)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language; a quarter of the documents is held out from learning."""
-    remainder = F.crc32(F.col("doc_id").cast("string")) % 4
+    remainder = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(0))
     docs = read_documents(spark, folder)
     model = fit_languages(docs.where(remainder != 2))
     predicted = predict_languages(docs, model)
-    return predicted.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", (remainder == 2).alias("held_out"), "lang_pred", "score")

@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 SLICE = 1000
 
 
+class Numbered(dict):
+    """Numbers each new key in order."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 def map_texts(
     docs: DataFrame,
     make_worker: Callable[[], Callable[[list], Sequence[Iterable]]],
