@@ -43,7 +43,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents' tokens into training sequences."""
-    return pack_documents(docs, tokenizer_text("byte_bpe_50k.json"), end_token=1)
+    files = map(tokenizer_text, ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, *files, end_token=1)
 
 
 STAGES = [

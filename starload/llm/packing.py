@@ -10,7 +10,6 @@ a sliding window, which a monotone queue yields in constant time per cut.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.llm.pretokens import Remembered, load_tokenizer, pretokens, tokenizer_text
+from starload.llm.pretokens import load_tokenizer, tokenizer_text, whole_text_encoder
 from starload.llm.texts import SLICE, read_documents
 
 SEQUENCE_TOKENS = 2048
@@ -110,6 +109,7 @@ class Packer:
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
+    ranks: str,
     end_token: int,
     length: int = SEQUENCE_TOKENS,
     text: str = "text",
@@ -118,6 +118,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, saying where in which sequence it lies.
 
+    tokenizer and ranks are the contents of a byte-level tokenizer file and its rank file.
     Columns: key, start, length, ids (unless with_ids is off), ids_crc32, doc_tokens,
     sequence_id, offset.  Each document is its tokens and end_token, so that a null or
     empty text is the end token alone.  Sequences hold at most `length` tokens, never
@@ -144,23 +145,18 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_tokenizer(tokenizer)
-        known = Remembered(
-            lambda new: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)]
-        )
+        encode = whole_text_encoder(tokenizer, ranks)
         ends = np.zeros(library.get_vocab_size() + 1, bool)
         for token, i in library.get_vocab().items():
             ends[i] = token.rstrip("\"')]»”’")[-1:] in (".", "!", "?", "Ċ")  # Ċ: a line break
         packer = Packer(length, ends, TaskContext.get().partitionId() << 40)
-        end = np.array([end_token], "<u4").tobytes()
+        end = np.array([end_token], "<u4")
         ready: list[tuple] = []
         for whole in batches:
             for first in range(0, whole.num_rows, SLICE):
                 part = whole.slice(first, SLICE)
-                split = [pretokens(t) for t in part.column(1).to_pylist()]
-                known.learn(set().union(*split))
-                for k, of_text in zip(part.column(0).to_pylist(), split):
-                    ids = b"".join([known[p] for p in of_text])
-                    ready += packer.add(k, np.frombuffer(ids + end, "<u4"))
+                for k, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ready += packer.add(k, np.concatenate([encode(t or ""), end]))
                 if ready:
                     yield batch(ready)
                     ready = []
@@ -172,4 +168,5 @@ def pack_documents(
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, each document closed by token 1."""
-    return pack_documents(read_documents(spark, folder), tokenizer_text("byte_bpe_50k.json"), 1, with_ids=False)
+    files = map(tokenizer_text, ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"))
+    return pack_documents(read_documents(spark, folder), *files, 1, with_ids=False)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 # A byte-level tokenizer joins one space to the word after it, so a text may be cut before
 # a single space between two other characters without changing any token.
 _TWO_SPACES = re.compile(r"\s\s")
@@ -66,3 +70,29 @@ def load_tokenizer(content: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+# Characters that all versions of Unicode since 5 sort alike into letters, numbers and others.
+_OTHER_CHARACTERS = re.compile("[^\x00-\u0557\u2010-\u2027\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def whole_text_encoder(content: str, ranks: str) -> Callable[[str], np.ndarray]:
+    """Encodes whole texts as a byte-level tokenizer file does, several times faster.
+
+    ranks is the content of the rank file with the same vocabulary.  The two libraries may sort
+    rare characters differently, so texts with such characters go to the tokenizer itself.
+    """
+    import tiktoken
+
+    exact = load_tokenizer(content)
+    special = {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]}
+    pieces = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
+    fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=pieces, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        if _OTHER_CHARACTERS.search(text):
+            return np.array(exact.encode(text, add_special_tokens=False).ids, "<u4")
+        return fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    return encode

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starload.llm import bpe, packing, token_counts
-from starload.llm.pretokens import load_tokenizer, pretokens, tokenizer_text
+from starload.llm.pretokens import load_tokenizer, pretokens, tokenizer_text, whole_text_encoder
 
 # Made up for the test: odd spacing, special tokens written out, scripts, a long run, repeated and empty texts.
 TEXTS = [
@@ -83,6 +83,14 @@ def test_queries_match_the_library_on_the_tables(spark):
         assert sorted(r.n_tokens for r in token_counts.document_token_counts(spark, folder).collect()) == want
 
 
+def test_whole_texts_encode_alike_for_every_character():
+    content = tokenizer_text("byte_bpe_50k.json")
+    library, encode = load_tokenizer(content), whole_text_encoder(content, tokenizer_text("byte_bpe_50k.tiktoken"))
+    characters = [c for c in range(0x2FFFF) if c < 0x3100 or c % 97 == 0]
+    for text in (f"a{c}1{c} {c}{c}!" for c in map(chr, characters) if not "\ud800" <= c < "\ue000"):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def check_packing(rows, want: dict, length: int):
     """Each id lies in one piece, sequences have no gaps, and none is too long."""
     by_doc, by_sequence = {}, {}
@@ -104,12 +112,12 @@ def check_packing(rows, want: dict, length: int):
 
 
 def test_packing_is_complete(spark, docs):
-    content = tokenizer_text("byte_bpe_50k.json")
+    content, ranks = tokenizer_text("byte_bpe_50k.json"), tokenizer_text("byte_bpe_50k.tiktoken")
     library = load_tokenizer(content)
     want = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect()}
     for length in (2048, 100):
-        check_packing(packing.pack_documents(docs, content, 1, length).collect(), want, length)
-    assert packing.pack_documents(docs.limit(0), content, 1).count() == 0
+        check_packing(packing.pack_documents(docs, content, ranks, 1, length).collect(), want, length)
+    assert packing.pack_documents(docs.limit(0), content, ranks, 1).count() == 0
 
 
 def test_packing_pads_little(spark):
