@@ -104,7 +104,7 @@ def batch_facts(
         F.col("customer_id"),
         F.col("product_id"),
         round_money(F.col("exact_price")).alias("unit_price"),
-        (to_smallint("source_qty", "order_detail.order_qty") if strict else F.col("source_qty").cast("smallint")).alias(
+        (to_smallint("source_qty", "order_detail.order_qty") if strict else F.col("source_qty").try_cast("smallint")).alias(
             "order_qty"
         ),
         F.col("tax_amt"),

@@ -2,24 +2,25 @@
 
 The history is the warehouse fact's order quantity per product and calendar month.
 A month without sales is a month of zero demand, so each product's series is made
-dense from its first month with sales (or the start of the trailing window, if
-later) up to the last month of the fact; the last month is a scalar subquery, not
-a join.
+dense from its first month with sales up to the last month of the fact; the last
+month is a scalar subquery, not a join.
 
-The model is an ordinary least-squares line through each product's series, fitted
-with five sums per product (n, sum x, sum y, sum xy, sum x squared): one partial
+The model is a least-squares line through each product's whole series, in which a
+month weighs `decay` times as much as the month after it.  It is fitted with weighted
+sums per product (n, sum x, sum y, sum xy, sum x squared): one partial
 aggregate, no Python on the executors.  Forecasts extend a damped form of the line,
 mean + damping * slope * (x - mean x), HORIZON months past the last month, floored
-at zero.  The damping is learned: the last HORIZON months are held out, every
-damping of DAMPINGS forecasts them from the months before, and the one with the
-least absolute error is used (demand without a real trend is best forecast by its
+at zero.  Decay and damping are learned: the last HORIZON months are held out, every
+pair of DECAYS and DAMPINGS forecasts them from the months before, and the pair with
+the least absolute error is used (demand without a real trend is best forecast by its
 mean, damping 0).  A product with a single month of history has no trend and is
-forecast at its mean.  Only the trailing WINDOW_MONTHS months are fitted, so an old
-product's forecast follows its recent demand.
+forecast at its mean.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from starload.session import checkpoint_root
 from starload.sources import Sources
 
 HORIZON = 3
-WINDOW_MONTHS = 24
-# Trend dampings tried on held-out months: 0 is the window mean, 1 the fitted line.
+# Weights of a month next to the one after it; 1 weighs all months alike.
+DECAYS = (1.0, 0.97, 0.9, 0.8)
+# Trend dampings tried on held-out months: 0 is the mean, 1 the fitted line.
 DAMPINGS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -50,44 +52,44 @@ def last_month(sold: DataFrame) -> Column:
     return sold.agg(F.max("month")).scalar()
 
 
-def monthly_demand(sold: DataFrame, window_months: int = WINDOW_MONTHS) -> DataFrame:
-    """product_id, month, month_index, quantity: dense per product over its fitted window."""
+def monthly_demand(sold: DataFrame) -> DataFrame:
+    """product_id, month, month_index, quantity: dense per product; the last month of all has index 0."""
     last = last_month(sold)
-    window_start = F.add_months(last, 1 - window_months)
     spans = sold.groupBy("product_id").agg(F.min("month").alias("first_month"))
     grid = spans.select(
-        "product_id",
-        F.explode(F.sequence(F.greatest("first_month", window_start), last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "product_id", F.explode(F.sequence("first_month", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     dense = grid.join(sold, ["product_id", "month"], "left")
     return dense.select(
         "product_id",
         "month",
-        F.months_between("month", window_start).cast("int").alias("month_index"),
+        F.months_between("month", last).cast("int").alias("month_index"),
         F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
     )
 
 
-def trend_lines(demand: DataFrame) -> DataFrame:
+def trend_lines(demand: DataFrame, decay: float = 1.0) -> DataFrame:
     """product_id, history_months, slope, and the means of month_index and quantity.
 
     The least-squares line passes through (mean_index, mean_quantity).
     """
     x = F.col("month_index").cast("double")
     y = F.col("quantity").cast("double")
+    w = F.pow(F.lit(float(decay)), -x)
     sums = demand.groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
+        F.count(F.lit(1)).alias("months"),
+        F.sum(w).alias("n"),
+        F.sum(w * x).alias("sx"),
+        F.sum(w * y).alias("sy"),
+        F.sum(w * x * y).alias("sxy"),
+        F.sum(w * x * x).alias("sxx"),
     )
     n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
     spread = n * F.col("sxx") - sx * sx
-    slope = F.when(spread > 0, (n * F.col("sxy") - sx * sy) / spread).otherwise(F.lit(0.0))
+    slope = F.when(F.col("months") > 1, (n * F.col("sxy") - sx * sy) / spread).otherwise(F.lit(0.0))
     return sums.select(
         "product_id",
-        n.cast("int").alias("history_months"),
+        F.col("months").cast("int").alias("history_months"),
         slope.alias("slope"),
         (sx / n).alias("mean_index"),
         (sy / n).alias("mean_quantity"),
@@ -95,17 +97,16 @@ def trend_lines(demand: DataFrame) -> DataFrame:
 
 
 def forecast_demand(
-    sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS, damping: float = 1.0
+    sold: DataFrame, horizon: int = HORIZON, decay: float = 1.0, damping: float = 1.0
 ) -> DataFrame:
     """product_id, forecast_month, forecast_quantity, trend_per_month, history_months.
 
     forecast = mean + damping * slope * (x - mean x): damping 1 extends the fitted
-    line, damping 0 forecasts the window mean.
+    line, damping 0 forecasts the weighted mean.
     """
-    lines = trend_lines(monthly_demand(sold, window_months))
+    lines = trend_lines(monthly_demand(sold), decay)
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
-    # month_index of the last month is window_months - 1 for every product.
-    at = F.lit(window_months - 1) + F.col("ahead")
+    at = F.col("ahead")
     # Adding 0.0 turns the -0.0 of a zero damping times a falling slope into 0.0.
     trend = F.lit(float(damping)) * F.col("slope") + F.lit(0.0)
     return lines.select("*", ahead).select(
@@ -118,15 +119,15 @@ def forecast_demand(
 
 
 def backtest(
-    sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS, dampings: tuple[float, ...] = DAMPINGS
+    sold: DataFrame, horizon: int = HORIZON, decay: float = 1.0, dampings: tuple[float, ...] = DAMPINGS
 ) -> DataFrame:
     """Held-out mean absolute error per forecast month and damping.
 
     One row per (forecast_month, damping): products forecast, actual quantity, the
-    damped trend's error and the error of the plain window mean (damping 0).
+    damped trend's error and the error of the weighted mean (damping 0).
     """
     train = sold.where(F.col("month") <= F.add_months(last_month(sold), -horizon))
-    lines = trend_lines(monthly_demand(train, window_months))
+    lines = trend_lines(monthly_demand(train), decay)
     last_train = last_month(train)
     actual = sold.select("product_id", F.col("month").alias("forecast_month"), "quantity")
     months = lines.select(
@@ -135,7 +136,7 @@ def backtest(
     scored = months.join(actual, ["product_id", "forecast_month"], "left").select(
         "forecast_month",
         "mean_quantity",
-        (F.col("slope") * (F.lit(window_months - 1) + F.col("ahead") - F.col("mean_index"))).alias("step"),
+        (F.col("slope") * (F.col("ahead") - F.col("mean_index"))).alias("step"),
         F.coalesce("quantity", F.lit(0)).cast("double").alias("actual"),
         F.explode(F.array(*[F.lit(float(d)) for d in dampings])).alias("damping"),
     )
@@ -148,37 +149,39 @@ def backtest(
     )
 
 
-def best_damping(sold: DataFrame, horizon: int = HORIZON, window_months: int = WINDOW_MONTHS) -> float:
-    """The damping with the least held-out error; ties go to the smaller damping.
+def best_fit(sold: DataFrame, horizon: int = HORIZON, decays: tuple[float, ...] = DECAYS) -> tuple[float, float]:
+    """The decay and damping with the least held-out error; ties go to the earlier decay, then the smaller damping.
 
-    One row per grid value reaches the driver.
+    One row per pair reaches the driver.
     """
-    errors = (
-        backtest(sold, horizon, window_months)
-        .groupBy("damping")
-        .agg(F.sum(F.col("trend_mae") * F.col("products")).alias("error"))
-        .collect()
-    )
-    if not errors:
-        return 1.0
-    return min(errors, key=lambda r: (r["error"], r["damping"]))["damping"]
+    tried = []
+    for place, decay in enumerate(decays):
+        errors = backtest(sold, horizon, decay).groupBy("damping")
+        errors = errors.agg(F.sum(F.col("trend_mae") * F.col("products")).alias("error")).collect()
+        tried += [(r["error"], place, r["damping"]) for r in errors]
+    if not tried:
+        return 1.0, 1.0
+    _, place, damping = min(tried)
+    return decays[place], damping
 
 
 def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order quantity per product forecast for the three months after the last one sold.
 
-    The trend's damping is the one that forecast the last three months best when
+    The months' decay and the trend's damping are those that forecast the last three months best when
     they were held out.  The monthly sales (one row per product and month) are checkpointed to the
     session's checkpoint folder, so the last-month scalar, the dense grid and the
     fit all read them instead of rebuilding the fact.
     """
     checkpoint_root(spark)
     sold = monthly_sales(warehouse_fact_of(Sources(spark, sf_dir))).checkpoint()
-    return forecast_demand(sold, damping=best_damping(sold))
+    decay, damping = best_fit(sold)
+    return forecast_demand(sold, decay=decay, damping=damping)
 
 
 def demand_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out error of the damped trend for each damping, next to the window mean."""
+    """Held-out error of the trend for each decay and damping, next to the weighted mean."""
     checkpoint_root(spark)
     sold = monthly_sales(warehouse_fact_of(Sources(spark, sf_dir))).checkpoint()
-    return backtest(sold)
+    tried = [backtest(sold, decay=decay).withColumn("decay", F.lit(decay)) for decay in DECAYS]
+    return reduce(DataFrame.unionByName, tried)

@@ -116,6 +116,22 @@ def detail_fanout_orders_of(header: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
+def header_copy_fanout_of(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """Headers repeated by rowguid within one extract, and the fact rows that each copy adds."""
+    columns = {"sales_order_id": "bigint", "batch_no": "int", "rowguid": "string"}
+    copies = (
+        bind_columns(header, columns, "order_header")
+        .where(F.col("rowguid").isNotNull())
+        .groupBy("rowguid", "batch_no")
+        .agg(F.min("sales_order_id").alias("sales_order_id"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+    lines = _keys(detail, "order_detail").groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    return copies.join(lines, JOIN_KEYS, "left").select(
+        "rowguid", "batch_no", "sales_order_id", "copies", F.coalesce("rows", F.lit(0)).cast("bigint").alias("fact_rows_per_copy")
+    )
+
+
 def new_rows_not_stored_of(stored: DataFrame, header: DataFrame, detail: DataFrame) -> DataFrame:
     """Distinct FACT(0) rows absent from the stored fact (EXCEPT DISTINCT, nulls equal)."""
     return sales_fact(header, detail, 0).subtract(stored_fact(stored))
@@ -126,8 +142,10 @@ def company_name_variants_of(customer_snapshot: DataFrame) -> DataFrame:
     names = bind_columns(
         customer_snapshot, {"customer_id": "bigint", "company_name": "string"}, "customer_snapshot"
     ).where(F.col("company_name").isNotNull())
+    # Letter by letter, so that a letter's lower case never depends on its neighbours; a dotted I has one letter too.
+    letters = F.split(F.translate(F.rtrim("company_name"), "İ", "i"), "")
     folded = names.select(
-        "customer_id", "company_name", F.lower(F.rtrim("company_name")).alias("folded_name")
+        "customer_id", "company_name", F.array_join(F.transform(letters, lambda c: F.lower(c)), "").alias("folded_name")
     ).distinct()
     return (
         folded.groupBy("customer_id", "folded_name")
@@ -158,7 +176,9 @@ def subtotal_mismatch_orders_of(header: DataFrame, detail: DataFrame) -> DataFra
 def check_constraints_of(sources: Sources) -> DataFrame:
     """Rows of every built fact and dimension row set breaking a stored-table rule."""
     facts = batch_facts(sources.order_header, sources.order_detail, strict=False)
-    fact_checks = violation_checks(SALES_ORDER) + [
+    # A quantity out of range is null once narrowed, but not missing.
+    missing = ("order_qty", "not_null", F.col("source_qty").isNull())
+    fact_checks = [missing if c[:2] == missing[:2] else c for c in violation_checks(SALES_ORDER)] + [
         ("order_qty", "range", ~F.col("source_qty").between(-32768, 32767))
     ]
     return (
@@ -269,6 +289,12 @@ def detail_fanout_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return detail_fanout_orders_of(s.order_header, s.order_detail)
 
 
+def header_copy_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order headers repeated within one extract, with how many fact rows each copy adds."""
+    s = Sources(spark, sf_dir)
+    return header_copy_fanout_of(s.order_header, s.order_detail)
+
+
 def new_rows_not_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Initial-extract fact rows the stored fact does not hold yet."""
     s = Sources(spark, sf_dir)
@@ -351,6 +377,11 @@ SELECT {FACT_COLUMNS_SQL} FROM batch_facts WHERE batch_no = 0
 EXCEPT
 SELECT {FACT_COLUMNS_SQL} FROM staged_sales_order"""
 
+HEADER_COPY_FANOUT_SQL = """
+SELECT rowguid, batch_no, min(sales_order_id) AS sales_order_id, count(*) AS copies,
+    (SELECT count(*) FROM order_detail d WHERE d.batch_no = h.batch_no AND d.sales_order_id = min(h.sales_order_id)) AS fact_rows_per_copy
+FROM order_header h WHERE rowguid IS NOT NULL GROUP BY rowguid, batch_no HAVING count(*) >= 2"""
+
 COMPANY_NAME_VARIANTS_SQL = """
 SELECT customer_id, folded_name, count(*) AS variants FROM (
     SELECT DISTINCT customer_id, company_name, lower(rtrim(company_name, ' ')) AS folded_name

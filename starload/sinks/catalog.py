@@ -1,11 +1,9 @@
 """Stored tables in the Spark catalog, as Parquet.
 
-Creating, appending and replacing are plain catalog operations.  Replacing a table
-with its distinct rows cannot overwrite a Parquet table while reading it, so the
-distinct rows go to a sibling table first and two renames swap it in.  A stop
-between the renames leaves the complete old table under a marked name;
-recover_table puts it back before anything else touches the table, so a stored
-table is never missing or half replaced.
+Creating, appending and replacing are plain catalog operations.  New content for a table
+is written to a new folder first; one change of the table's location then puts it in
+place.  A stop at any point leaves the table with its complete old or its complete new
+rows.  Folders that a table no longer uses stay until they are cleaned up outside.
 """
 
 from __future__ import annotations
@@ -13,44 +11,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.constraints import enforce_constraints
 from starload.schemas import TargetTable
 
-OLD_MARK = "__old_"
-NEW_MARK = "__new_"
-
-
-def _split(name: str) -> tuple[str, str]:
-    db, _, table = name.rpartition(".")
-    return db, table
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the qualified table name exists in the catalog."""
     return spark.catalog.tableExists(name)
 
 
-def recover_table(spark: SparkSession, name: str) -> bool:
-    """Restore a table that a stopped replacement left renamed aside; True if restored."""
-    if table_exists(spark, name):
-        return False
-    db, table = _split(name)
-    prefix = f"{table}{OLD_MARK}"
-    aside = sorted(t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix))
-    if not aside:
-        return False
-    spark.sql(f"ALTER TABLE {db}.{aside[-1]} RENAME TO {name}")
-    return True
-
-
 def create_table_if_absent(spark: SparkSession, name: str, target: TargetTable) -> bool:
     """Create the table empty with the target schema unless it exists; True if created.
 
     An existing table is neither altered nor checked against the schema.
     """
-    recover_table(spark, name)
     if table_exists(spark, name):
         return False
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({target.ddl()}) USING parquet")
@@ -66,45 +40,23 @@ def append_rows(df: DataFrame, name: str, target: TargetTable) -> None:
     enforce_constraints(df, target).write.mode("append").format("parquet").saveAsTable(name)
 
 
-def replace_with_distinct(spark: SparkSession, name: str) -> int:
-    """Replace a stored table by its distinct rows; returns the number of rows removed.
+def _replace(spark: SparkSession, name: str, rows: DataFrame) -> int:
+    """Write rows to a new folder and point the table to it; returns how many were written."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    parent = described.first()["data_type"].rstrip("/").rpartition("/")[0]
+    folder = f"{parent}/{name.rpartition('.')[2]}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).count()
 
-    Skips the rewrite when the table has no surplus copies.
-    """
-    recover_table(spark, name)
+
+def replace_with_distinct(spark: SparkSession, name: str) -> int:
+    """Replace a stored table by its distinct rows; returns the number of rows removed."""
     table = spark.table(name)
-    stats = (
-        table.groupBy(*table.columns)
-        .count()
-        .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("distinct"))
-        .first()
-    )
-    total = int(stats["total"] or 0)
-    distinct = int(stats["distinct"] or 0)
-    if total == distinct:
-        return 0
-    token = uuid.uuid4().hex[:12]
-    db, short = _split(name)
-    fresh = f"{db}.{short}{NEW_MARK}{token}"
-    aside = f"{db}.{short}{OLD_MARK}{token}"
-    # The sibling is complete before the stored table is touched.
-    spark.sql(f"CREATE TABLE {fresh} LIKE {name}")
-    spark.sql(f"INSERT INTO {fresh} SELECT DISTINCT * FROM {name}")
-    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
-    spark.sql(f"DROP TABLE {aside}")
-    return total - distinct
+    return table.count() - _replace(spark, name, table.distinct())
 
 
 def replace_rows(spark: SparkSession, name: str, rows: DataFrame, target: TargetTable) -> None:
     """Replace a stored table's content by rows (which may read the table itself)."""
-    recover_table(spark, name)
-    token = uuid.uuid4().hex[:12]
-    db, short = _split(name)
-    fresh = f"{db}.{short}{NEW_MARK}{token}"
-    aside = f"{db}.{short}{OLD_MARK}{token}"
-    spark.sql(f"CREATE TABLE {fresh} ({target.ddl()}) USING parquet")
-    enforce_constraints(rows, target).write.mode("append").format("parquet").saveAsTable(fresh)
-    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
-    spark.sql(f"DROP TABLE {aside}")
+    _replace(spark, name, enforce_constraints(rows, target))

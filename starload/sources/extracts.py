@@ -62,8 +62,9 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) ->
     """A comma-separated extract with a header line, every column as text.
 
     Quotes inside quoted fields are doubled, as the order system writes them.  No
-    schema is inferred: typing happens by column name in bind_columns, so files
-    with a different column order or extra columns load correctly.  Blanks around
+    schema is inferred: typing happens by column name in bind_columns.  All files of
+    one read must have the same header line, or the job fails; files with another
+    column order or other columns load correctly when read apart.  Blanks around
     values are kept, since trailing blanks tell names apart.  A line break
     inside a quoted field needs multiline=True, which makes Spark read each file
     whole in one task; by default files are split into many tasks.
@@ -74,6 +75,7 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) ->
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

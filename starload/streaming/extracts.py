@@ -2,14 +2,13 @@
 
 Each extract lands as Parquet files under two folders partitioned by batch number:
 `<header_folder>/batch_no=<b>/` for order headers and `<detail_folder>/batch_no=<b>/`
-for order lines, header files last.  A file stream over each folder notices new
-files; Spark's checkpoint records which files every micro-batch took, so a stopped
+for order lines, in any order.  A file stream over each folder notices new files; Spark's checkpoint records which files every micro-batch took, so a stopped
 job resumes after the last committed micro-batch and never takes a file twice.
 
 Headers and lines are joined only within one extract.  A stream-stream join would
 have to keep every header and line ever seen in its state store, since a repeat or
-a late line has no time bound; instead each micro-batch of the header stream names
-the extracts that arrived, and those extracts are read back from their landed
+a late line has no time bound; instead each micro-batch of the two streams names
+the extracts that have new headers or lines, and those extracts are read back from their landed
 partitions (partition-pruned on batch_no) and processed in batch_no order.  Every
 write replaces exactly the partition of the extract it processes (dynamic partition
 overwrite), so a micro-batch that is run again after a failure rewrites the same
@@ -61,6 +60,12 @@ def landed(spark: SparkSession, folder: str, schema: str, batch: int) -> DataFra
     return spark.read.schema(schema).parquet(folder).where(F.col("batch_no") == F.lit(batch))
 
 
+def arrivals(job: IncrementalLoadStream | DailyRevenueStream) -> DataFrame:
+    """The batch numbers of new rows in either folder, so that lines may land after their headers."""
+    headers = extract_stream(job.spark, job.header_folder, job.header_schema).select("batch_no")
+    return headers.unionByName(extract_stream(job.spark, job.detail_folder, job.detail_schema).select("batch_no"))
+
+
 def arrived_batches(micro: DataFrame) -> list[int]:
     """Batch numbers present in a micro-batch, ascending (one row per extract)."""
     return sorted(int(r[0]) for r in micro.select("batch_no").distinct().collect() if r[0] is not None)
@@ -184,18 +189,20 @@ class IncrementalLoadStream:
         )
         appended = self.cut().where((F.col("batch_no") == F.lit(batch)) & F.col("reason").isNull())
         overwrite_partition(
-            appended.where(F.col("order_date").isNotNull())
-            .groupBy("batch_no")
-            .agg(F.max("order_date").alias("batch_max")),
+            appended.agg(F.max("order_date").alias("batch_max")).withColumn("batch_no", F.lit(batch)),
             self.marks_folder,
         )
 
     def handle(self, micro: DataFrame, _batch_id: int) -> None:
-        for batch in arrived_batches(micro):
+        """Cuts the extracts that have new files and, as their marks may have moved, all later ones again."""
+        arrived = arrived_batches(micro)
+        maxima = self._batch_maxima()
+        done = arrived_batches(maxima) if maxima is not None and arrived else []
+        for batch in sorted({*arrived, *(b for b in done if b > arrived[0])}):
             self.process(batch)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        source = extract_stream(self.spark, self.header_folder, self.header_schema).select("batch_no")
+        source = arrivals(self)
         return _run(source, self.handle, self.checkpoint, available_now, processing_time)
 
     def stored_after(self) -> DataFrame:
@@ -267,7 +274,7 @@ class DailyRevenueStream:
             self.process(batch)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        source = extract_stream(self.spark, self.header_folder, self.header_schema).select("batch_no")
+        source = arrivals(self)
         return _run(source, self.handle, self.checkpoint, available_now, processing_time)
 
     def totals(self) -> DataFrame:

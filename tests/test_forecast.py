@@ -66,7 +66,9 @@ def test_matches_brute_force_fit(spark):
     for r in sold.collect():
         history.setdefault(r["product_id"], {})[r["month"]] = r["quantity"]
     last = max(m for h in history.values() for m in h)
-    window = [_add_months(last, k) for k in range(1 - forecast.WINDOW_MONTHS, 1)]
+    window = [min(m for h in history.values() for m in h)]
+    while window[-1] < last:
+        window.append(_add_months(window[-1], 1))
     want = {}
     for product, by_month in history.items():
         first = min(by_month)
@@ -111,7 +113,7 @@ def test_backtest_scores_held_out_months(spark):
     assert [got[(m, 0.0)]["trend_mae"] for m in months] == [2.5, 3.5, 6.5]
     assert [got[(m, 1.0)]["actual_quantity"] for m in months] == [22.0, 24.0, 22.0]
     assert all(r["products"] == 2 for r in got.values())
-    assert forecast.best_damping(sold) == 1.0
+    assert forecast.best_fit(sold, decays=(1.0,)) == (1.0, 1.0)
 
 
 def test_flat_noisy_demand_is_forecast_at_its_mean(spark):
@@ -119,6 +121,14 @@ def test_flat_noisy_demand_is_forecast_at_its_mean(spark):
     # Made-up demand around 10: the fitted months slope up by 0.25, the held-out months stay at 10.
     series = {1: [8, 9, 10, 11, 12, 10, 9, 10, 10, 10]}
     sold = forecast.monthly_sales(_fact(spark, _monthly_rows(series, start)))
-    assert forecast.best_damping(sold) == 0.0
+    assert forecast.best_fit(sold, decays=(1.0,)) == (1.0, 0.0)
     got = forecast.forecast_demand(sold, damping=0.0).collect()
     assert {round(r["forecast_quantity"], 9) for r in got} == {9.9}
+
+
+def test_old_months_count_by_their_age(spark):
+    # Made-up demand: 40 in the first of 36 months, then 4 a month.
+    sold = forecast.monthly_sales(_fact(spark, _monthly_rows({1: [40] + [4] * 35}, dt.date(2021, 1, 1))))
+    mean = lambda decay: forecast.forecast_demand(sold, decay=decay, damping=0.0).first()["forecast_quantity"]
+    assert round(mean(1.0), 9) == 5.0
+    assert 4.0 < mean(0.9) < 4.2

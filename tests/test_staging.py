@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starload.plans import staging, warehouse
+from starload.sinks.catalog import replace_with_distinct
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_over
 
@@ -36,14 +38,30 @@ def test_loader_replay_equals_declarative_replay(spark, small_dir):
     assert_same_rows(loaded, [tuple(r) for r in declared.collect()])
 
 
-def test_stop_during_dedup_is_recovered(spark, small_dir):
-    """A stop between the two renames leaves the old table aside; the next step restores it."""
+def test_stop_during_dedup_leaves_a_complete_table(spark, small_dir, monkeypatch):
+    """Stopped twice at each step of the replacement, the table always holds all its old or all its new rows."""
     loader, _ = staging.loader_for(spark, small_dir, "stop")
     before = [tuple(r) for r in loader.table(staging.SALES_ORDER).collect()]
-    spark.sql(f"ALTER TABLE {loader.fact_table} RENAME TO {loader.fact_table}__old_000000000001")
-    assert not spark.catalog.tableExists(loader.fact_table)
-    loader.create_tables()
-    assert_same_rows(loader.table(staging.SALES_ORDER), before)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    run_sql = type(spark).sql
+    no_change = lambda self, query, *args, **kwargs: stop() if query.startswith("ALTER") else run_sql(self, query, *args, **kwargs)
+    steps = [
+        (DataFrameWriter, "parquet", stop, before),
+        (type(spark), "sql", no_change, before),
+        (type(spark.catalog), "refreshTable", stop, set(before)),
+    ]
+    for kind, name, broken, want in steps:
+        for _ in range(2):
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(kind, name, broken)
+                replace_with_distinct(spark, loader.fact_table)
+            spark.catalog.refreshTable(loader.fact_table)
+            assert_same_rows(spark.table(loader.fact_table), list(want))
+    assert replace_with_distinct(spark, loader.fact_table) == 0
+    assert_same_rows(loader.table(staging.SALES_ORDER), list(set(before)))
 
 
 def test_rerun_changes_nothing(spark, small_dir):
