@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,6 +22,10 @@ from starload.llm.pretokens import Remembered, load_tokenizer, tokenizer_text
 from starload.llm.texts import map_texts, read_documents
 
 
+# The split that word-level tokenizer files ask for, on lower-case ASCII without spaces.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class PairIndexEncoder:
     """Encodes words by the merges of a tokenizer file's BPE model."""
 
@@ -34,46 +40,56 @@ class PairIndexEncoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(self.merges)}
+        self.words = Remembered(lambda new: map(self.packed, self.encode_words(new)))
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The token ids of each word, a string in the model's byte alphabet."""
         symbols, after, before, starts = [], [], [], []
+        ids, rank_of, merges = self.ids, self.ranks.get, self.merges
         for word in words:
-            starts.append(len(symbols))
-            spelled = [*word[:-1], word[-1] + self.word_end]
-            first, end = len(symbols), len(symbols) + len(spelled)
-            symbols += [self.ids[s] for s in spelled]
-            after += [*range(first + 1, end), -1]
-            before += [-1, *range(first, end - 1)]
-        places: dict[int, list[int]] = {}
+            first = len(symbols)
+            end = first + len(word)
+            starts.append(first)
+            symbols += [ids[s] for s in word[:-1]]
+            symbols.append(ids[word[-1] + self.word_end])
+            after += range(first + 1, end + 1)
+            after[-1] = -1
+            before += range(first - 1, end - 1)
+            before[first] = -1
+        places: dict[int, list[int]] = defaultdict(list)
         for i, j in enumerate(after):
-            if j >= 0 and (rank := self.ranks.get((symbols[i], symbols[j]))) is not None:
-                places.setdefault(rank, []).append(i)
+            if j >= 0 and (rank := rank_of(symbols[i] << 32 | symbols[j])) is not None:
+                places[rank].append(i)
         active = list(places)
         heapify(active)
         while active:
             rank = heappop(active)
-            left, right, merged = self.merges[rank]
-            positions = sorted(places.pop(rank))
+            left, right, merged = merges[rank]
+            positions = places.pop(rank)
+            positions.sort()
             for done, i in enumerate(positions, 1):
                 j = after[i]
                 if symbols[i] != left or j < 0 or symbols[j] != right:
                     continue
-                symbols[i], symbols[j], after[i] = merged, -1, after[j]
-                if after[i] >= 0:
-                    before[after[i]] = i
-                lower = False
-                for a, b in ((before[i], i), (i, after[i])):
-                    if a >= 0 and b >= 0 and (new := self.ranks.get((symbols[a], symbols[b]))) is not None:
+                symbols[i], symbols[j] = merged, -1
+                j = after[i] = after[j]
+                lowest = rank
+                if j >= 0:
+                    before[j] = i
+                    if (new := rank_of(merged << 32 | symbols[j])) is not None:
                         if new not in places:
-                            places[new] = []
                             heappush(active, new)
-                        places[new].append(a)
-                        lower |= new < rank
-                if lower and done < len(positions):  # the new pair comes first; the rest waits its turn
+                        places[new].append(i)
+                        lowest = min(lowest, new)
+                j = before[i]
+                if j >= 0 and (new := rank_of(symbols[j] << 32 | merged)) is not None:
+                    if new not in places:
+                        heappush(active, new)
+                    places[new].append(j)
+                    lowest = min(lowest, new)
+                if lowest < rank and done < len(positions):  # the new pair comes first; the rest waits its turn
                     if rank not in places:
-                        places[rank] = []
                         heappush(active, rank)
                     places[rank] += positions[done:]
                     break
@@ -86,21 +102,31 @@ class PairIndexEncoder:
             encoded.append(ids)
         return encoded
 
-    def encode_runs(self, runs: list[str]) -> list[list[int]]:
-        """The token ids of texts without spaces: special tokens, and words split as the file says."""
-        split, words = [], {}
+    def words_of(self, run: str) -> list[str]:
+        """The run split into words in the byte alphabet, which is ASCII itself where that is printable."""
+        if run.isascii() and run.isprintable():
+            return ASCII_WORDS.findall(run.lower())
+        return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(run)) if w]
+
+    def packed(self, ids: list[int]) -> tuple[bytes, str]:
+        return array("I", ids).tobytes(), self.decode(ids)
+
+    def encode_runs(self, runs: list[str]) -> list[tuple[bytes, str]]:
+        """The token ids, 4 bytes each, and the decoded text of texts without spaces.
+
+        Special tokens stand for themselves; what lies between them is split into words as the file says.
+        """
+        split = []
         for run in runs:
-            parts = []
-            for part in self.special_pattern.split(run) if self.special else [run]:
-                if part in self.special:
-                    parts.append((True, part))
-                elif part:
-                    normal = self.library.normalizer.normalize_str(part)
-                    parts += [(False, w) for w, _ in self.library.pre_tokenizer.pre_tokenize_str(normal) if w]
-            split.append(parts)
-            words.update((w, None) for special, w in parts if not special)
-        words = dict(zip(words, self.encode_words(list(words))))
-        return [[i for special, p in parts for i in ([self.special[p]] if special else words[p])] for parts in split]
+            if "<|" in run:
+                parts = self.special_pattern.split(run)
+                split.append([w for p in parts if p for w in ([p] if p in self.special else self.words_of(p))])
+            else:
+                split.append(self.words_of(run))
+        self.words.learn(set().union(*split) - self.special.keys())
+        special = {t: self.packed([i]) for t, i in self.special.items()}
+        found = ([self.words.get(w) or special[w] for w in words] for words in split)
+        return [f[0] if len(f) == 1 else (b"".join(i for i, _ in f), " ".join(d for _, d in f)) for f in found]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, as for a tokenizer file that names no decoder."""
@@ -120,9 +146,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", keep=(
 def _worker(tokenizer: str, finish):
     """A worker that encodes and decodes each distinct run of a group of texts once."""
     encoder = PairIndexEncoder(tokenizer)
-    known = Remembered(
-        lambda new: [(np.array(ids, "<u4").tobytes(), encoder.decode(ids)) for ids in encoder.encode_runs(new)]
-    )
+    known = Remembered(encoder.encode_runs)
 
     def encode(texts):
         runs = [(t or "").split(" ") for t in texts]

@@ -47,7 +47,7 @@ class Remembered(dict):
             self.pop(piece, None)
         if len(self) > REMEMBERED:
             self.clear()
-        new = sorted(pieces.difference(self))
+        new = list(pieces.difference(self))
         self.update(zip(new, self.compute(new)))
         self.long = [p for p in new if len(p) > LONGEST_REMEMBERED]
 

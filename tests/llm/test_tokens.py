@@ -57,7 +57,7 @@ def test_merges_that_enable_a_lower_rank_come_in_order():
     ids = {"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4, "abcabc": 5}
     encoder.ids, encoder.word_end = ids, ""
     encoder.merges = [(3, 2, 4), (0, 1, 3), (4, 4, 5)]  # abc is ranked before the ab that it needs
-    encoder.ranks = {(a, b): i for i, (a, b, _) in enumerate(encoder.merges)}
+    encoder.ranks = {a << 32 | b: i for i, (a, b, _) in enumerate(encoder.merges)}
     assert encoder.encode_words(["abcabc", "abc", "ba"]) == [[5], [4], [1, 0]]
 
 
