@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from starload.functions.missing import is_missing
 
 
+# The order system's dates: a day, mostly with a time and parts of a second, never a zone.
+TIMESTAMP_TEXT = r"^ *\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)? *$"
+
+
 def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), value.cast("string")))
 
@@ -23,10 +27,11 @@ def parse_timestamp(col: Column | str, name: str) -> Column:
 
     The extract carries seven fractional digits; Spark keeps microseconds, so the
     seventh digit is dropped.  No time zone is applied, so the result does not
-    depend on the session time zone.
+    depend on the session time zone; text that names a zone fails the job, like any
+    other text of another form.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = c.try_cast("timestamp_ntz")
+    parsed = F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
     return (
         F.when(is_missing(c), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNull(), _fail(f"cannot parse {name} as a timestamp: ", c).cast("timestamp_ntz"))

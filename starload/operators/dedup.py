@@ -46,9 +46,3 @@ def number_duplicates(df: DataFrame, column: str = "copy_no", chunk: int = NUMBE
     first = F.col("_range") * F.lit(chunk) + 1
     last = F.least(first + F.lit(chunk - 1), F.col("_copies"))
     return ranges.repartition(*cols, "_range").select(*cols, F.explode(F.sequence(first, last)).alias(column))
-
-
-def surplus_count(df: DataFrame) -> int:
-    """Number of rows that duplicate removal would delete."""
-    row = duplicate_copies(df).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("n")).first()
-    return int(row["n"])

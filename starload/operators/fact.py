@@ -71,7 +71,7 @@ def fact_lines(detail: DataFrame, batches: Iterable[int] | None = None) -> DataF
     )
 
 
-def dated_orders(header: DataFrame, detail: DataFrame) -> DataFrame:
+def dated_orders(header: DataFrame, detail: DataFrame, batches: Iterable[int] | None = None) -> DataFrame:
     """batch_no, order_date of each header copy that has at least one line in its batch.
 
     These are the order dates the fact rows carry, so their per-batch maximum is
@@ -79,8 +79,8 @@ def dated_orders(header: DataFrame, detail: DataFrame) -> DataFrame:
     aggregate before the shuffle, and the headers are semi-joined to them, which
     moves far less data than joining every line.
     """
-    keys = fact_lines(detail).select(*JOIN_KEYS).distinct()
-    return fact_headers(header).select(*JOIN_KEYS, "order_date").join(keys, JOIN_KEYS, "left_semi")
+    keys = fact_lines(detail, batches).select(*JOIN_KEYS).distinct()
+    return fact_headers(header, batches).select(*JOIN_KEYS, "order_date").join(keys, JOIN_KEYS, "left_semi")
 
 
 def batch_facts(
@@ -118,12 +118,3 @@ def batch_facts(
 def sales_fact(header: DataFrame, detail: DataFrame, batch: int = 0) -> DataFrame:
     """FACT(batch): the eight stored fact columns built from one extract batch."""
     return batch_facts(header, detail, [batch]).select(*FACT_COLUMNS)
-
-
-def union_batch_facts(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """FACT(b) of every batch, stacked with batch_no; no cut-off, no deduplication.
-
-    One join over all batches with batch_no in the key is the same as one join per
-    batch followed by a union, and needs one shuffle instead of one per batch.
-    """
-    return batch_facts(header, detail).select("batch_no", *FACT_COLUMNS)

@@ -7,6 +7,8 @@ out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,8 +21,12 @@ from starload.plans.extracts import line_amounts
 from starload.plans.oracle_sql import BATCH_FACTS_CTE, FACT_COLUMNS_SQL, REPLAY_CTE, dec, missing, text, ts
 from starload.plans.warehouse import stored_fact, warehouse_fact_of
 from starload.schemas import CUSTOMER, EXTRACTS, PRODUCT, SALES_ORDER
+from starload.session import checkpoint_root
 from starload.sources import Sources, bind_columns
 
+# Most ids sent to every executor: some 10 MB.
+BROADCAST_IDS = 500_000
+
 
 def _keys(df: DataFrame, table: str) -> DataFrame:
     return bind_columns(df, {"sales_order_id": "bigint", "batch_no": "int"}, table)
@@ -192,23 +198,34 @@ def check_constraints_of(sources: Sources) -> DataFrame:
     )
 
 
+def _unknown_ids(used: list[DataFrame], known: list[DataFrame]) -> DataFrame:
+    """The distinct ids of `used` that none of `known` holds, broadcast when they are few.
+
+    There is at most one row per id, and mostly none, so the fact that they are matched
+    with needn't be shuffled.  More than BROADCAST_IDS of them are joined like any table.
+    """
+    union = lambda parts: reduce(DataFrame.union, parts).distinct()
+    checkpoint_root(used[0].sparkSession)
+    ids = union(used).join(union(known), used[0].columns, "left_anti").checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def fact_orphan_keys_of(fact: DataFrame, sources: Sources) -> DataFrame:
-    """Warehouse fact rows whose customer or product the staged dimensions lack."""
-    customers = (
-        bind_columns(sources.staged_customer, {"customer_id": "bigint"}, "staged_customer")
-        .unionByName(dims.customer_dim(sources.customer_snapshot).select("customer_id"))
-        .distinct()
-        .withColumn("known_customer", F.lit(True))
-    )
-    products = (
-        bind_columns(sources.staged_product, {"product_id": "bigint"}, "staged_product")
-        .unionByName(bind_columns(sources.product_master, {"product_id": "bigint"}, "product_master"))
-        .distinct()
-        .withColumn("known_product", F.lit(True))
-    )
+    """Rows of the warehouse fact whose customer or product the staged dimensions lack.
+
+    fact must come from the stored fact and the extracts of `sources`.
+    """
+    ids = lambda table, column: bind_columns(sources.table(table), {column: "bigint"}, table)
+    customers = _unknown_ids(
+        [ids("staged_sales_order", "customer_id"), ids("order_header", "customer_id")],
+        [ids("staged_customer", "customer_id"), ids("customer_snapshot", "customer_id")],
+    ).withColumn("no_customer", F.lit(True))
+    products = _unknown_ids(
+        [ids("staged_sales_order", "product_id"), ids("order_detail", "product_id")],
+        [ids("staged_product", "product_id"), ids("product_master", "product_id")],
+    ).withColumn("no_product", F.lit(True))
     flagged = fact.join(customers, "customer_id", "left").join(products, "product_id", "left")
-    no_c = F.col("known_customer").isNull()
-    no_p = F.col("known_product").isNull()
+    no_c, no_p = F.col("no_customer").isNotNull(), F.col("no_product").isNotNull()
     return flagged.where(no_c | no_p).select(
         *SALES_ORDER.columns,
         F.when(no_c & no_p, "both").when(no_c, "customer").otherwise("product").alias("missing"),

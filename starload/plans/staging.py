@@ -25,24 +25,29 @@ from pyspark.sql import functions as F
 
 from starload.operators import dims
 from starload.operators.current import customer_current_view
-from starload.operators.fact import sales_fact
-from starload.operators.marks import high_water_mark
+from starload.operators.fact import dated_orders, sales_fact
+from starload.operators.marks import after_mark, high_water_mark
 from starload.plans.oracle_sql import BATCH_FACTS_CTE, REPLAY_CTE, text, ts
 from starload.schemas import CUSTOMER, PRODUCT, SALES_ORDER, TargetTable
-from starload.session import checkpoint_root, fresh_database
+from starload.session import fresh_database
 from starload.sinks import catalog
 from starload.sources import Sources, bind_columns
 
 
+ALL_TARGETS = (SALES_ORDER, CUSTOMER, PRODUCT)
+STORED_NAMES = {SALES_ORDER.name: "staged_sales_order", CUSTOMER.name: "staged_customer", PRODUCT.name: "staged_product"}
+
+
 class StagingLoader:
-    """Loads extract batches into the stored tables of one catalog database."""
+    """Loads extract batches into the stored tables of one catalog database.
+
+    targets names the tables that the loader keeps; whole runs leave the others alone.
+    """
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, targets: Iterable[TargetTable] = ALL_TARGETS):
         self.spark = spark
         self.database = database
-        self.tables: dict[str, TargetTable] = {
-            self.name(t): t for t in (SALES_ORDER, CUSTOMER, PRODUCT)
-        }
+        self.targets = tuple(targets)
 
     def name(self, target: TargetTable) -> str:
         return f"{self.database}.{target.name}"
@@ -65,11 +70,11 @@ class StagingLoader:
     # -- steps ------------------------------------------------------------------
 
     def create_tables(self) -> DataFrame:
-        """Ensure the three tables exist; one row per table: existed, row_count after."""
+        """Ensure the loader's tables exist; one row per table: existed, row_count after."""
         rows = []
-        for name, target in self.tables.items():
-            created = catalog.create_table_if_absent(self.spark, name, target)
-            rows.append((target.name, not created, self.spark.table(name).count()))
+        for target in self.targets:
+            created = catalog.create_table_if_absent(self.spark, self.name(target), target)
+            rows.append((target.name, not created, self.table(target).count()))
         return self.spark.createDataFrame(rows, "table_name string, existed boolean, row_count bigint")
 
     def load_initial(self, header: DataFrame, detail: DataFrame, batch: int = 0) -> None:
@@ -83,20 +88,19 @@ class StagingLoader:
 
     def increment(self, header: DataFrame, detail: DataFrame, batch: int, mark: str) -> DataFrame:
         """The batch's fact rows dated strictly after mark."""
-        cut = F.lit(mark).cast("timestamp_ntz")
-        return sales_fact(header, detail, batch).where(F.col("order_date") > cut)
+        return sales_fact(header, detail, batch).where(after_mark(F.lit(mark).cast("timestamp_ntz")))
 
     def load_increment(self, header: DataFrame, detail: DataFrame, batch: int) -> DataFrame:
         """Append the batch's rows after the stored mark; returns the rows appended.
 
         The mark is read once, before the write, and used as a literal, so the
-        returned rows do not change once they are stored.  The rows are
-        checkpointed to the session's checkpoint folder first: the emptiness test
-        and the append then read them instead of running the batch's join twice.
+        returned rows do not change once they are stored.  Whether there are any is
+        seen from the order dates, without joining the lines' values.
         """
-        checkpoint_root(self.spark)
-        rows = self.increment(header, detail, batch, self.mark()).checkpoint()
-        if not rows.isEmpty():
+        mark = self.mark()
+        rows = self.increment(header, detail, batch, mark)
+        dates = dated_orders(header, detail, [batch])
+        if not dates.where(after_mark(F.lit(mark).cast("timestamp_ntz"))).isEmpty():
             catalog.append_rows(rows, self.fact_table, SALES_ORDER)
         return rows
 
@@ -106,9 +110,9 @@ class StagingLoader:
     def load_products(self, product_master: DataFrame, product_category: DataFrame) -> None:
         catalog.append_rows(dims.product_dim(product_master, product_category), self.product_table, PRODUCT)
 
-    def remove_duplicates(self, targets: Iterable[TargetTable] = (SALES_ORDER, CUSTOMER, PRODUCT)) -> dict[str, int]:
-        """Replace each table by its distinct rows; rows removed per table."""
-        return {t.name: catalog.replace_with_distinct(self.spark, self.name(t)) for t in targets}
+    def remove_duplicates(self) -> dict[str, int]:
+        """Replace each of the loader's tables by its distinct rows; rows removed per table."""
+        return {t.name: catalog.replace_with_distinct(self.spark, self.name(t)) for t in self.targets}
 
     def merge_customers(self, customer_snapshot: DataFrame) -> None:
         """Upsert: one row per customer, the newest customer-file record winning.
@@ -128,26 +132,32 @@ class StagingLoader:
     def run(self, sources: Sources, increments: Iterable[int] = (1,)) -> None:
         """One staging run: create, initial load, increments in order, dimensions, dedup."""
         self.create_tables()
-        self.load_initial(sources.order_header, sources.order_detail)
-        for batch in sorted(increments):
-            self.load_increment(sources.order_header, sources.order_detail, batch)
-        self.load_customers(sources.customer_snapshot)
-        self.load_products(sources.product_master, sources.product_category)
+        if SALES_ORDER in self.targets:
+            self.load_initial(sources.order_header, sources.order_detail)
+            for batch in sorted(increments):
+                self.load_increment(sources.order_header, sources.order_detail, batch)
+        if CUSTOMER in self.targets:
+            self.load_customers(sources.customer_snapshot)
+        if PRODUCT in self.targets:
+            self.load_products(sources.product_master, sources.product_category)
         self.remove_duplicates()
 
 
 def restore_stored_tables(loader: StagingLoader, sources: Sources) -> None:
-    """Copy a folder's stored tables (staged_*) into the loader's database as they are."""
-    for target, name in ((SALES_ORDER, "staged_sales_order"), (CUSTOMER, "staged_customer"), (PRODUCT, "staged_product")):
+    """Copy the loader's tables from a folder's stored ones (staged_*) as they are."""
+    for target in loader.targets:
+        name = STORED_NAMES[target.name]
         catalog.create_table_if_absent(loader.spark, loader.name(target), target)
         stored = bind_columns(sources.table(name), {f.name: f.dtype for f in target.fields}, name)
         catalog.append_rows(stored, loader.name(target), target)
 
 
-def loader_for(spark: SparkSession, sf_dir: str, purpose: str) -> tuple[StagingLoader, Sources]:
-    """A loader on a new database holding a copy of the folder's stored tables."""
+def loader_for(
+    spark: SparkSession, sf_dir: str, purpose: str, targets: Iterable[TargetTable] = ALL_TARGETS
+) -> tuple[StagingLoader, Sources]:
+    """A loader on a new database holding copies of the folder's stored tables named by targets."""
     sources = Sources(spark, sf_dir)
-    loader = StagingLoader(spark, fresh_database(spark, purpose))
+    loader = StagingLoader(spark, fresh_database(spark, purpose), targets)
     restore_stored_tables(loader, sources)
     return loader, sources
 
@@ -169,50 +179,50 @@ def create_target_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact after appending the initial extract unguarded."""
-    loader, s = loader_for(spark, sf_dir, "initial")
+    loader, s = loader_for(spark, sf_dir, "initial", [SALES_ORDER])
     loader.load_initial(s.order_header, s.order_detail)
     return loader.table(SALES_ORDER)
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of the first incremental extract appended after the initial load's mark."""
-    loader, s = loader_for(spark, sf_dir, "increment")
+    loader, s = loader_for(spark, sf_dir, "increment", [SALES_ORDER])
     loader.load_initial(s.order_header, s.order_detail)
     return loader.load_increment(s.order_header, s.order_detail, 1)
 
 
 def customer_dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer table after appending the customer file's rows."""
-    loader, s = loader_for(spark, sf_dir, "customers")
+    loader, s = loader_for(spark, sf_dir, "customers", [CUSTOMER])
     loader.load_customers(s.customer_snapshot)
     return loader.table(CUSTOMER)
 
 
 def product_dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored product table after appending the product rows."""
-    loader, s = loader_for(spark, sf_dir, "products")
+    loader, s = loader_for(spark, sf_dir, "products", [PRODUCT])
     loader.load_products(s.product_master, s.product_category)
     return loader.table(PRODUCT)
 
 
 def dedup_fact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact after whole-row duplicate removal."""
-    loader, _ = loader_for(spark, sf_dir, "dedup-fact")
-    loader.remove_duplicates([SALES_ORDER])
+    loader, _ = loader_for(spark, sf_dir, "dedup-fact", [SALES_ORDER])
+    loader.remove_duplicates()
     return loader.table(SALES_ORDER)
 
 
 def dedup_customer_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer table after whole-row duplicate removal."""
-    loader, _ = loader_for(spark, sf_dir, "dedup-customer")
-    loader.remove_duplicates([CUSTOMER])
+    loader, _ = loader_for(spark, sf_dir, "dedup-customer", [CUSTOMER])
+    loader.remove_duplicates()
     return loader.table(CUSTOMER)
 
 
 def dedup_product_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored product table after whole-row duplicate removal."""
-    loader, _ = loader_for(spark, sf_dir, "dedup-product")
-    loader.remove_duplicates([PRODUCT])
+    loader, _ = loader_for(spark, sf_dir, "dedup-product", [PRODUCT])
+    loader.remove_duplicates()
     return loader.table(PRODUCT)
 
 
@@ -225,14 +235,14 @@ def staging_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def staging_run_customer_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer table after one staging run."""
-    loader, s = loader_for(spark, sf_dir, "run-customer")
+    loader, s = loader_for(spark, sf_dir, "run-customer", [CUSTOMER])
     loader.run(s)
     return loader.table(CUSTOMER)
 
 
 def staging_run_product_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored product table after one staging run."""
-    loader, s = loader_for(spark, sf_dir, "run-product")
+    loader, s = loader_for(spark, sf_dir, "run-product", [PRODUCT])
     loader.run(s)
     return loader.table(PRODUCT)
 
@@ -247,18 +257,18 @@ def staging_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored fact after loading batch 0, then every later batch in order, then dedup."""
-    loader, s = loader_for(spark, sf_dir, "replay")
+    loader, s = loader_for(spark, sf_dir, "replay", [SALES_ORDER])
     loader.create_tables()
     loader.load_initial(s.order_header, s.order_detail)
     for batch in increment_batches(s.order_header):
         loader.load_increment(s.order_header, s.order_detail, batch)
-    loader.remove_duplicates([SALES_ORDER])
+    loader.remove_duplicates()
     return loader.table(SALES_ORDER)
 
 
 def merge_customer_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer table after upserting the customer file into it."""
-    loader, s = loader_for(spark, sf_dir, "merge")
+    loader, s = loader_for(spark, sf_dir, "merge", [CUSTOMER])
     loader.merge_customers(s.customer_snapshot)
     return loader.table(CUSTOMER)
 

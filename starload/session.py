@@ -2,12 +2,13 @@
 
 Jobs that write (stored tables, partitioned exports, stream state) put their output
 under the folder the cluster names in spark.checkpoint.dir, which on a cluster is
-shared storage every executor can reach.  A session without one gets a folder
-under the catalog's warehouse directory.
+shared storage every executor can reach.  A local session without one gets a folder
+under the catalog's warehouse directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,11 +40,13 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse only when unset."""
+    """The session's checkpoint folder; a local session without one gets a folder under its warehouse."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -2,7 +2,8 @@
 
 The write is Spark's JDBC writer: every partition opens its own connection and
 inserts in batches, so the load is spread over the executors while the number of
-open connections stays at most max_connections (a coalesce, never a shuffle).  An
+open connections stays at most max_connections.  A shuffle before the write keeps the
+stages that compute the rows as wide as they are.  An
 append to a missing table makes Spark create it first; createTableColumnTypes
 gives it the target types (exact decimals, a small integer quantity, a timestamp
 without zone) instead of the ones Spark would guess, and a table that already
@@ -56,7 +57,7 @@ def append_to_database(
     """Create the table if absent, then append every row, checked against the target's rules."""
     checked = enforce_constraints(rows, target)
     (
-        checked.coalesce(max_connections)
+        checked.repartition(max_connections)
         .write.format("jdbc")
         .mode("append")
         .option("url", conn.url)
