@@ -9,7 +9,8 @@ from html import unescape
 RAW = "script|style|noscript|template|textarea|svg|iframe|select|object|canvas|math"
 # Possessive groups: a broken tag is passed over in one go instead of being tried in many ways.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+(?:/>|>.*?(?:</\1\s*+>|\Z))"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?+)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-z][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -21,6 +22,8 @@ INLINE = set(
     " q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base col embed hr param track".split())
+# Elements that may stand in the head; any other one, and text outside the title, ends it.
+HEAD = set("base basefont bgsound head html link meta noframes title".split())
 # Elements that end where one of the same kind begins, and elements that end at any block.
 CLOSED_BY_OWN_KIND = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -44,10 +47,23 @@ def parse(html: str | None) -> list[Node]:
     Scripts, styles, comments and the head's contents are left out.  A text's references are
     decoded and its white space is single spaces.  Unclosed and stray tags do no harm.
     """
-    nodes, path, run, in_link, in_head = [Node("page", -1)], [0], None, False, False
+    nodes, path, run, in_link, in_head, in_title = [Node("page", -1)], [0], None, False, False, False
+
+    def close(tag: str) -> None:
+        if any(nodes[i].tag == tag for i in path[1:]):
+            while nodes[path.pop()].tag != tag:
+                pass
+
+    def end_head() -> None:
+        nonlocal in_head
+        if in_head and not in_title:
+            in_head = False
+            close("head")
 
     def add(chunk: str) -> None:
         nonlocal run
+        if in_head and chunk.strip():
+            end_head()
         if chunk and not in_head:
             if run is None:
                 run = Node("text", path[-1])
@@ -71,6 +87,8 @@ def parse(html: str | None) -> list[Node]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
+        if not m[2] and tag not in HEAD:
+            end_head()
         if tag in INLINE:
             if tag == "a":
                 in_link = not m[2]
@@ -78,13 +96,13 @@ def parse(html: str | None) -> list[Node]:
                 add(" ")
             continue
         if tag in ("head", "body"):
-            in_head = tag == "head" and not m[2]
+            in_head, in_title = tag == "head" and not m[2], False
+        elif tag == "title":
+            in_title = in_head and not m[2]
         end_run()
         in_link = False
         if m[2]:
-            if any(nodes[i].tag == tag for i in path[1:]):
-                while nodes[path.pop()].tag != tag:
-                    pass
+            close(tag)
             continue
         if len(path) > 1 and (nodes[path[-1]].tag in CLOSED_BY_BLOCK or nodes[path[-1]].tag in CLOSED_BY_OWN_KIND.get(tag, "").split()):
             path.pop()

@@ -55,3 +55,13 @@ def test_other_pages(spark):
 def test_broken_markup_is_read_in_linear_time():
     for piece in ("<a b='", "<div ", "<p><b>", "</p></div>", "<!--", "<"):
         assert parse(piece * 20_000)
+
+
+def test_text_after_self_closed_images_and_open_heads_is_kept():
+    # Made-up pages.
+    read = lambda page: [n.text for n in parse(page) if n.tag == "text"]
+    assert read("<p>one</p><svg class='a>b' /><p>two</p><math/><p>three</p><svg><text>no</text></svg>four") == ["one", "two", "three", "four"]
+    assert read("<head><title>Use of <b> and <p></title><meta charset=x><link href=y><p>one<p>two") == ["one", "two"]
+    assert read("<html><head><title>no</title>\n<a href=x>one</a> two") == ["one two"]
+    assert read("<head><title>no</title></head><body>one") == read("<head><title>no<body>one") == ["one"]
+    assert parse("<head><title>no</title><div>one</div>")[-2].parent == 0
