@@ -30,15 +30,30 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-# A run of 8 or more code characters, starting where the run does, with a digit in it or quoted after = or :
-CODE = (
-    r"(?<![A-Za-z0-9_+/.@-])(?:(?<=[=:]\x20?[\"'])|(?=[A-Za-z_+/-]*+[0-9]))[A-Za-z0-9_+/-]{8,}+(?![.@][A-Za-z0-9])"
-)
 # Words that announce a secret or an identity number, in the languages of the corpus.
 SECRET_NAMES = (
     "token|secret|password|passwd|pwd|passphrase|api.?key|access.?key|private.?key|credential|bearer|ssn|iban"
     "|social security|passport|passwort|kennwort|ausweis|mot de passe|jeton|contraseña|clave|pasaporte|dni"
 )
+# Any value after a secret's name, if it has a digit or follows = or :, up to the closing quote if it is in quotes;
+# full stops, brackets and the like at its end are left out.
+STOP = r"\s\"'<>,;.:!?)\]}"
+NAMED = (
+    r"(?<=[\s\"'=:(])(?:(?<=[=:][\s\"']{0,3})|(?=[^\s\"'<>,;]*+[0-9]))"
+    rf"(?<=(?<!\p{{L}})(?iu:{SECRET_NAMES})[\s\"'=:(]{{1,6}})"
+    rf"(?:(?<=[\"'])[^\"'\r\n]{{1,200}}+(?=[\"'])|(?:[^{STOP}]++|[.:!?)\]}}]++(?=[^{STOP}]))++)"
+)
+# A run of 8 or more code characters, starting where the run does, with a digit in it or quoted after = or :
+PLAIN = (
+    r"(?<![A-Za-z0-9_+/.@-])(?:(?<=[=:]\x20?[\"'])|(?=[A-Za-z_+/-]*+[0-9]))[A-Za-z0-9_+/-]{8,}+(?![.@][A-Za-z0-9])"
+)
+# Such runs joined by dots, as in signed web tokens; one of 16 or more tells them from hosts and numbers.
+DOTTED = (
+    r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_.-]*+[0-9])(?=(?:[A-Za-z0-9_-]{1,15}+\.)*+[A-Za-z0-9_-]{16})"
+    r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)++(?![@/][A-Za-z0-9])"
+)
+WEB_TOKEN = r"^eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\."
+CODE = f"{NAMED}|{PLAIN}|{DOTTED}"
 FEATURES = ("mixed", "spread", "named", "assigned", "quoted", "digits", "long", "hexadecimal")
 LABELERS = FEATURES[:4]
 ROUNDS = 50
@@ -93,7 +108,7 @@ def base_spans(text: Column) -> Column:
 
 def code_spans(text: Column) -> Column:
     """Code-like runs with the 40 characters before each."""
-    return F.when(text.rlike(r"[0-9]|[=:]\x20?[\"']"), matches_of(text, CODE, 40))
+    return F.when(text.rlike("[0-9=:]"), matches_of(text, CODE, 40))
 
 
 def features(span: Column) -> list[Column]:
@@ -171,7 +186,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", result: str = "perso
         score = F.lit(weights[-1])
         for weight, feature in zip(weights, features(span)):
             score += F.when(feature, weight).otherwise(0.0)
-        return score > 0
+        # A signed web token is a secret wherever it stands, and so is what is assigned to a secret's
+        # name, unless it may be a word of prose.
+        _, _, named, assigned, quoted, *_ = features(span)
+        return (score > 0) | span["value"].rlike(WEB_TOKEN) | (named & assigned & (quoted | span["value"].rlike("[0-9]")))
 
     def add_secrets(base: Column) -> Column:
         others = F.concat(*(base[k] for k in BASE_KINDS))
@@ -184,13 +202,23 @@ def find_personal_data(docs: DataFrame, text: str = "text", result: str = "perso
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs with every found value in its text replaced by its kind in brackets, such as [email]."""
+    """docs with every found value in its text replaced by its kind in brackets, such as [email].
+
+    A secret of under 8 characters may be a common word or number, so it is replaced only after its name.
+    """
     found = find_personal_data(docs, text, "_found")
 
     def masks(kind: str) -> Column:
-        longest_first = lambda s: F.struct(
-            (-F.length(s["value"])).alias("size"), s["value"].alias("value"), F.lit(f"[{kind}]").alias("mask")
-        )
+        def longest_first(s: Column) -> Column:
+            short = (F.length(s["value"]) < 8) & F.lit(kind == "secret")
+            before = F.when(short, s["before"]).otherwise("")
+            return F.struct(
+                (~short).alias("anywhere"),
+                (-F.length(s["value"])).alias("size"),
+                F.concat(before, s["value"]).alias("value"),
+                F.concat(before, F.lit(f"[{kind}]")).alias("mask"),
+            )
+
         return F.transform(F.col("_found")[kind], longest_first)
 
     values = F.concat(*map(masks, [*BASE_KINDS, "secret"]))

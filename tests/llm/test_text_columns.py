@@ -72,6 +72,22 @@ def test_masking_removes_values(docs):
     assert [masked[i] for i in (0, 1, 3)] == [TEXTS[i] for i in (0, 1, 3)]
 
 
+def test_dotted_tokens_and_short_passwords_are_masked(spark):
+    # Made-up credentials.
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.dBjftJeZ4CVPmB92K27uhbUJU1p1r"
+    texts = {
+        f"use {token}.": "use [secret].",
+        "password: hunter2. hunter2 is a name": "password: [secret]. hunter2 is a name",
+        'a {"pwd": "sword"} b': 'a {"pwd": "[secret]"} b',
+        "PASSWORD=p4.s!x, then": "PASSWORD=[secret], then",
+        "see www.example2024.com or 3.14159265358979 now": "see www.example2024.com or 3.14159265358979 now",
+        "the token ring: a network": "the token ring: a network",
+    }
+    rows = [(t,) for t in texts] + [(TEXTS[8],)] * 20 + [("order-12345678 of version 20240101",)] * 200
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "text string").coalesce(1)).collect()
+    assert [r.text for r in masked[: len(texts)]] == list(texts.values())
+
+
 def test_votes_separate_reliable_labelers():
     votes = [((True, True, True, True), 50), ((False, False, False, False), 900), ((True, False, False, False), 50)]
     likely = personal_data.estimate_votes(votes)
