@@ -24,10 +24,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told, and names the language where it was missing."""
-    predicted = predict_languages(docs, fit_languages(docs), keep=docs.columns)
-    known = predicted.where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drops documents without a letter, and names the language where it was missing.
+
+    Where no document names its language there is nothing to learn from, and it stays null.
+    """
+    predicted = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs), keep=docs.columns)
+    named = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return predicted.withColumn("lang", F.coalesce("lang", named)).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,10 @@ def test_stages_take_effect(spark, tmp_path):
     assert found[3].text.endswith("write to [email] now") and found[3].n_chars == len(found[3].text)
     assert all(found[i].text == texts[i] for i in range(30) if i != 3)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(30))
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    # Made-up texts.
+    rows = [(1, "some plain words", None), (2, "1 2 3", None), (3, None, None), (4, "other words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.language_id(spark, docs, "").collect()) == [rows[0], rows[3]]
