@@ -1,7 +1,7 @@
 """Language identification by known words first, then by ever shorter letter groups.
 
 The classifier is fitted on a bounded sample of labelled texts: at most
-TEXTS_PER_LANGUAGE of each language, spread over the whole table by a hash of the text.
+TEXTS_PER_LANGUAGE of each language, about, drawn row by row from the whole table.
 A known word scores its log frequency in each language.  An unseen word scores the mean
 over its letter groups of the greatest length at which any group is known.
 """
@@ -28,14 +28,13 @@ UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 
 
-def labelled_sample(labelled: DataFrame, text: str, lang: str, per_language: int) -> DataFrame:
+def labelled_sample(labelled: DataFrame, lang: str, per_language: int) -> DataFrame:
     """About per_language texts of each language, or all where there are fewer."""
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     if not sizes:
         return labelled
     shares = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, per_language / n))])
-    spot = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / (1 << 20)
-    return labelled.where(spot < shares[F.col(lang)])
+    return labelled.where(F.rand(1) < shares[F.col(lang)])
 
 
 class LanguageModel:
@@ -79,7 +78,7 @@ def add_rows(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model of the languages named in `lang`; rows without text or language teach nothing."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sample = labelled_sample(labelled, "text", "lang", per_language)
+    sample = labelled_sample(labelled, "lang", per_language)
     words = (
         sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("unit"))
         .groupBy("lang", "unit")

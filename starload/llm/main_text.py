@@ -114,7 +114,7 @@ def choose(nodes: list[Node], score: np.ndarray) -> list[str]:
 def fit_pages(pages: DataFrame, html: str = "html", sample: int = TRAINING_PAGES) -> BoostedTrees:
     """Trees learned from about `sample` pages."""
     rows = max(pages.count(), 1)
-    chosen = pages.where(F.pmod(F.xxhash64(html), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / rows)))
+    chosen = pages.where(F.rand(1) < min(1.0, sample / rows))
 
     def worker(texts):
         described = [(nodes, describe(nodes)) for nodes in map(parse, texts)]

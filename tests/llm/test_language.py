@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from starload.llm.language import document_languages, fit_languages, predict_languages
+from starload.llm.language import document_languages, fit_languages, labelled_sample, predict_languages
 
 
 def test_held_out_documents(spark):
@@ -34,3 +34,8 @@ def test_nothing_to_learn_from(spark):
     assert predict_languages(empty, model).count() == 0
     one = spark.createDataFrame([(1, "word")], "doc_id long, text string")
     assert predict_languages(one, model).first().lang_pred == "und"
+
+
+def test_copies_do_not_enter_the_sample_together(spark):
+    copies = spark.range(20_000).selectExpr("'same text' AS text", "'en' AS lang")
+    assert 800 < labelled_sample(copies, "lang", 1000).count() < 1200
