@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from starload.llm.texts import Numbered, map_texts, read_documents
 
 TEXTS_PER_LANGUAGE = 4000
-# A word is known from this many occurrences in the sample; at most so many words are.
+# A word is known from this many occurrences in the sample.
 KNOWN_FROM = 3
-MOST_WORDS = 100_000
 LONGEST_GROUP = 4
 
 UNDETERMINED = "und"
@@ -108,7 +107,6 @@ def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TE
         .agg(F.sum("n").alias("n"), *by_language)
         .where(F.col("n") >= KNOWN_FROM)
         .orderBy(F.col("kind") == 0, F.desc("n"), "kind", "unit")
-        .limit(MOST_WORDS)
         .toArrow()
     )
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP + 1)]

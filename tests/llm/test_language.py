@@ -39,3 +39,10 @@ def test_nothing_to_learn_from(spark):
 def test_copies_do_not_enter_the_sample_together(spark):
     copies = spark.range(20_000).selectExpr("'same text' AS text", "'en' AS lang")
     assert 800 < labelled_sample(copies, "lang", 1000).count() < 1200
+
+
+def test_every_repeated_word_is_known(spark):
+    # Made-up words.
+    words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(110_000)]
+    labelled = spark.createDataFrame([(" ".join(words), "en")] * 3, "text string, lang string")
+    assert len(fit_languages(labelled).units[0]) == len(words)
