@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.operators.constraints import enforce_constraints
 from starload.schemas import TargetTable
 
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the qualified table name exists in the catalog."""
     return spark.catalog.tableExists(name)
@@ -60,3 +61,11 @@ def replace_with_distinct(spark: SparkSession, name: str) -> int:
 def replace_rows(spark: SparkSession, name: str, rows: DataFrame, target: TargetTable) -> None:
     """Replace a stored table's content by rows (which may read the table itself)."""
     _replace(spark, name, enforce_constraints(rows, target))
+
+
+def put_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Make rows the table's content, creating the table with their schema if absent."""
+    if table_exists(spark, name):
+        _replace(spark, name, rows)
+    else:
+        rows.write.format("parquet").saveAsTable(name)
