@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from starload.operators import dims
 from starload.operators.current import customer_current_view
-from starload.operators.fact import dated_orders, sales_fact
+from starload.operators.fact import JOIN_KEYS, batch_facts, dated_orders, sales_fact
 from starload.operators.marks import after_mark, high_water_mark
 from starload.plans.oracle_sql import BATCH_FACTS_CTE, REPLAY_CTE, text, ts
-from starload.schemas import CUSTOMER, PRODUCT, SALES_ORDER, TargetTable
-from starload.session import fresh_database
+from starload.schemas import CUSTOMER, FACT_COLUMNS, PRODUCT, SALES_ORDER, TargetTable
+from starload.session import checkpoint_root, fresh_database
 from starload.sinks import catalog
 from starload.sources import Sources, bind_columns
 
@@ -91,18 +91,17 @@ class StagingLoader:
         return sales_fact(header, detail, batch).where(after_mark(F.lit(mark).cast("timestamp_ntz")))
 
     def load_increment(self, header: DataFrame, detail: DataFrame, batch: int) -> DataFrame:
-        """Append the batch's rows after the stored mark; returns the rows appended.
+        """Append the batch's rows after the stored mark; returns the stored rows after that mark.
 
-        The mark is read once, before the write, and used as a literal, so the
-        returned rows do not change once they are stored.  Whether there are any is
-        seen from the order dates, without joining the lines' values.
+        Until the next load these are exactly the rows appended, read back without a
+        second join.  Whether there are any to append is seen from the order dates,
+        without joining the lines' values.
         """
         mark = self.mark()
-        rows = self.increment(header, detail, batch, mark)
-        dates = dated_orders(header, detail, [batch])
-        if not dates.where(after_mark(F.lit(mark).cast("timestamp_ntz"))).isEmpty():
-            catalog.append_rows(rows, self.fact_table, SALES_ORDER)
-        return rows
+        later = after_mark(F.lit(mark).cast("timestamp_ntz"))
+        if not dated_orders(header, detail, [batch]).where(later).isEmpty():
+            catalog.append_rows(self.increment(header, detail, batch, mark), self.fact_table, SALES_ORDER)
+        return self.table(SALES_ORDER).where(later)
 
     def load_customers(self, customer_snapshot: DataFrame) -> None:
         catalog.append_rows(dims.customer_dim(customer_snapshot), self.customer_table, CUSTOMER)
@@ -127,6 +126,32 @@ class StagingLoader:
         merged = kept.join(newest.select("customer_id"), "customer_id", "left_anti").unionByName(newest)
         catalog.replace_rows(self.spark, self.customer_table, merged, CUSTOMER)
 
+    def backfill(self, header: DataFrame, detail: DataFrame) -> int:
+        """Append the fact rows of any batch that the stored fact lacks, each once; returns how many.
+
+        These are the rows that a mark dropped: late, on the mark or undated.  Rows are
+        compared whole, null equal to null, by a hash of all their columns, so no order,
+        date or customer gathers in one task.
+        """
+        checkpoint_root(self.spark)
+        facts = batch_facts(header, detail).select(*FACT_COLUMNS)
+        missing = facts.subtract(self.table(SALES_ORDER)).checkpoint()
+        rows = missing.count()
+        if rows:
+            catalog.append_rows(missing, self.fact_table, SALES_ORDER)
+        return rows
+
+    def merge_orders(self, header: DataFrame, detail: DataFrame) -> None:
+        """Upsert whole orders: each order keeps the distinct rows of the latest batch that has any for it.
+
+        Orders in no batch keep their distinct stored rows.  The latest batch is found from
+        the orders' keys alone, before their lines are joined.
+        """
+        latest = dated_orders(header, detail).groupBy("sales_order_id").agg(F.max("batch_no").alias("batch_no"))
+        newest = batch_facts(header, detail).join(latest, JOIN_KEYS, "left_semi").select(*FACT_COLUMNS)
+        others = self.table(SALES_ORDER).join(latest, "sales_order_id", "left_anti").select(*FACT_COLUMNS)
+        catalog.replace_rows(self.spark, self.fact_table, newest.unionByName(others).distinct(), SALES_ORDER)
+
     # -- whole runs -----------------------------------------------------------------
 
     def run(self, sources: Sources, increments: Iterable[int] = (1,)) -> None:
@@ -255,14 +280,34 @@ def staging_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loader.table(SALES_ORDER)
 
 
-def replay_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored fact after loading batch 0, then every later batch in order, then dedup."""
-    loader, s = loader_for(spark, sf_dir, "replay", [SALES_ORDER])
+def replayed_loader(spark: SparkSession, sf_dir: str, purpose: str) -> tuple[StagingLoader, Sources]:
+    """A loader whose fact holds every batch, loaded in order, without repeated rows."""
+    loader, s = loader_for(spark, sf_dir, purpose, [SALES_ORDER])
     loader.create_tables()
     loader.load_initial(s.order_header, s.order_detail)
     for batch in increment_batches(s.order_header):
         loader.load_increment(s.order_header, s.order_detail, batch)
     loader.remove_duplicates()
+    return loader, s
+
+
+def replay_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored fact after loading batch 0, then every later batch in order, then dedup."""
+    loader, _ = replayed_loader(spark, sf_dir, "replay")
+    return loader.table(SALES_ORDER)
+
+
+def backfill_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored fact once the rows that the marks dropped are added to it."""
+    loader, s = replayed_loader(spark, sf_dir, "backfill")
+    loader.backfill(s.order_header, s.order_detail)
+    return loader.table(SALES_ORDER)
+
+
+def merge_order_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored fact after replacing every order by its version in the latest extract."""
+    loader, s = loader_for(spark, sf_dir, "merge-orders", [SALES_ORDER])
+    loader.merge_orders(s.order_header, s.order_detail)
     return loader.table(SALES_ORDER)
 
 
@@ -321,6 +366,14 @@ SELECT 'sales_order' AS table_name, true AS existed, count(*) AS row_count FROM
 UNION ALL SELECT 'customer', true, count(*) FROM staged_customer
 UNION ALL SELECT 'product', true, count(*) FROM staged_product"""
 
+BACKFILL_LATE_ROWS_SQL = "WITH" + BATCH_FACTS_CTE + f"""
+SELECT {_FACT} FROM staged_sales_order UNION SELECT {_FACT} FROM batch_facts"""
+
+MERGE_ORDER_EXTRACTS_SQL = "WITH" + BATCH_FACTS_CTE + f""",
+versions AS (SELECT -1 AS batch_no, {_FACT} FROM staged_sales_order UNION SELECT batch_no, {_FACT} FROM batch_facts),
+ranked AS (SELECT *, max(batch_no) OVER (PARTITION BY sales_order_id) AS latest FROM versions)
+SELECT {_FACT} FROM ranked WHERE batch_no = latest"""
+
 MERGE_CUSTOMER_SNAPSHOT_SQL = f"""
 WITH newest AS (
     SELECT customer_id, company_name, sales_person FROM (

@@ -41,12 +41,18 @@ def append_rows(df: DataFrame, name: str, target: TargetTable) -> None:
     enforce_constraints(df, target).write.mode("append").format("parquet").saveAsTable(name)
 
 
-def _replace(spark: SparkSession, name: str, rows: DataFrame) -> int:
-    """Write rows to a new folder and point the table to it; returns how many were written."""
+def write_beside(spark: SparkSession, name: str, rows: DataFrame) -> str:
+    """Write rows to a new folder beside the table's own; the table itself keeps its rows."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
     parent = described.first()["data_type"].rstrip("/").rpartition("/")[0]
     folder = f"{parent}/{name.rpartition('.')[2]}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(folder)
+    return folder
+
+
+def _replace(spark: SparkSession, name: str, rows: DataFrame) -> int:
+    """Write rows to a new folder and point the table to it; returns how many were written."""
+    folder = write_beside(spark, name, rows)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
     return spark.table(name).count()

@@ -38,7 +38,7 @@ DETAIL_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in ORDER_DETAIL.item
 # Columns of the cut table: every FACT(b) row with the mark it was cut at and, when
 # the cut-off dropped it, the reason.  Rows with a null reason were appended.
 CUT_COLUMNS = ["batch_no", "mark", *FACT_COLUMNS, "reason"]
-BATCH_MAX_SCHEMA = "batch_no int, batch_max timestamp_ntz"
+BATCH_MAX_SCHEMA = "batch_no int, mark timestamp_ntz, batch_max timestamp_ntz"
 CUT_SCHEMA = ", ".join(
     ["batch_no int", "mark timestamp_ntz", *[f"{f.name} {f.dtype}" for f in SALES_ORDER.fields], "reason string"]
 )
@@ -189,17 +189,18 @@ class IncrementalLoadStream:
         )
         appended = self.cut().where((F.col("batch_no") == F.lit(batch)) & F.col("reason").isNull())
         overwrite_partition(
-            appended.agg(F.max("order_date").alias("batch_max")).withColumn("batch_no", F.lit(batch)),
+            appended.agg(mark.alias("mark"), F.max("order_date").alias("batch_max")).withColumn("batch_no", F.lit(batch)),
             self.marks_folder,
         )
 
     def handle(self, micro: DataFrame, _batch_id: int) -> None:
-        """Cuts the extracts that have new files and, as their marks may have moved, all later ones again."""
+        """Cuts the extracts that have new files, and again each later one whose mark has moved since."""
         arrived = arrived_batches(micro)
-        maxima = self._batch_maxima()
-        done = arrived_batches(maxima) if maxima is not None and arrived else []
-        for batch in sorted({*arrived, *(b for b in done if b > arrived[0])}):
-            self.process(batch)
+        maxima = self._batch_maxima() if arrived else None
+        cut_at = {r["batch_no"]: str(r["mark"]) for r in maxima.collect()} if maxima is not None else {}
+        for batch in sorted({*arrived, *(b for b in cut_at if b > arrived[0])}):
+            if batch in arrived or cut_at[batch] != self.mark_before(batch):
+                self.process(batch)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         source = arrivals(self)

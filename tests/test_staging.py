@@ -24,6 +24,8 @@ CASES = [
     (staging.staging_run_product_table, staging.STAGING_RUN_PRODUCT_TABLE_SQL),
     (staging.staging_rerun, staging.STAGING_RUN_SQL),
     (staging.merge_customer_snapshot, staging.MERGE_CUSTOMER_SNAPSHOT_SQL),
+    (staging.backfill_late_rows, staging.BACKFILL_LATE_ROWS_SQL),
+    (staging.merge_order_extracts, staging.MERGE_ORDER_EXTRACTS_SQL),
 ]
 
 
