@@ -10,13 +10,13 @@ SHARES = 1000
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
-    """rows with the columns of `counted`, which has every key once and the number n of rows with it.
+    """rows with the columns of `counted`, which has every key once and, as n, the number of rows with it.
 
     The few keys that hold many rows each are joined where their rows lie.  Those rows
     then spread over all tasks of the join that the other keys need.  `counted` is read
     three times, so it should be stored.  Rows without a key are left out.
     """
-    figures = [c for c in counted.columns if c != key]
+    figures = [c for c in counted.columns if c not in (key, "n")]
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = counted.where(F.col("n") * SHARES > total)
     found = F.struct(*figures)

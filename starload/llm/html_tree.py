@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-RAW = "script|style|noscript|template|textarea|svg|iframe|select|object|canvas|math"
+RAW = "script|style|noscript|template|textarea|svg|iframe|select|object|canvas"
 # Possessive groups: a broken tag is passed over in one go instead of being tried in many ways.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
@@ -19,7 +19,8 @@ TOKEN_PARTS = re.compile(r"[a-z]+", re.I)
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link"
-    " q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    " q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
+    " math mfrac mfenced mi mn mo mover mrow mspace msqrt mstyle msub msubsup msup mtext munder semantics".split()
 )
 VOID = set("area base col embed hr param track".split())
 # Elements that may stand in the head; any other one, and text outside the title, ends it.

@@ -1,7 +1,8 @@
 """The main text of web pages, chosen by boosted trees over the nodes of each page.
 
 Nodes are described by the density of text and links in their subtree, the words in
-their attributes, their depth and their siblings.  The trees learn from a bounded sample
+their attributes, their depth and their siblings, but not by the kind of element, so that
+an article's lists, tables, quotes and code count like its paragraphs.  The trees learn from a bounded sample
 of pages, labelled by the meaning of elements and attributes where a page states it and
 by text density elsewhere; half of the sample is learned without those cues as well, so
 that pages lacking them are understood.  A page's nodes are then decided together: what
@@ -22,7 +23,7 @@ from starload.llm.texts import map_texts
 TRAINING_PAGES = 1000
 
 # Elements and attribute words that mark other matter than the main text, and the main text.
-OTHER_TAGS = frozenset("nav footer aside form menu dialog button fieldset figcaption".split())
+OTHER_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " copyright disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
@@ -32,7 +33,9 @@ OTHER_WORDS = frozenset(
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Columns of a node's features.
 CUES = (0, 1, 2, 3)
+DEPTH = 11
 
 
 def describe(nodes: list[Node]) -> np.ndarray:
@@ -66,9 +69,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
             main,
             other[parents],
             main[parents],
-            np.array([k == "p" for k in kind], float),
             np.array([k in HEADINGS for k in kind], float),
-            np.array([k == "li" for k in kind], float),
             np.log1p(chars),
             np.log1p(chars / (tags + 1)),
             linked / np.maximum(chars, 1),
@@ -87,7 +88,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
 def label(nodes: list[Node], x: np.ndarray) -> np.ndarray:
     """1 for nodes with main text, 0 for others, as the page's own cues or else its densities say."""
     stated = any(node.tag in MAIN_TAGS for node in nodes)
-    dense = (x[:, 7] > np.log1p(80)) & (x[:, 9] < 0.3)
+    dense = (x[:, 5] > np.log1p(80)) & (x[:, 7] < 0.3)
     text = np.array([node.tag == "text" for node in nodes])
     is_main = text & (x[:, 0] == 0) & ((x[:, 1] == 1) if stated else dense)
     for i in range(len(nodes) - 1, 0, -1):
@@ -122,12 +123,15 @@ def fit_pages(pages: DataFrame, html: str = "html", sample: int = TRAINING_PAGES
 
     found = map_texts(chosen, lambda: worker, "x array<double>, y array<double>", html, keep=()).collect()
     if not found:
-        return BoostedTrees().fit(np.zeros((0, 17)), np.zeros(0))
+        return BoostedTrees().fit(np.zeros((0, 15)), np.zeros(0))
     y = np.concatenate([r.y for r in found])
     x = np.concatenate([r.x for r in found]).reshape(len(y), -1)
+    # Sites nest their pages in different numbers of elements, which says nothing about a node.
+    rng = np.random.default_rng(1)
+    x[:, DEPTH] += np.repeat(rng.integers(-3, 4, len(found)), [len(r.y) for r in found])
     blind = x.copy()
     blind[:, CUES] = 0
-    half = np.random.default_rng(1).random(len(y)) < 0.5
+    half = rng.random(len(y)) < 0.5
     return BoostedTrees().fit(np.concatenate([x, blind[half]]), np.concatenate([y, y[half]]))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
+from starload.llm.hot_keys import join_counted
 from starload.llm.texts import map_texts, read_documents
 from starload.session import checkpoint_root, scratch_folder
 
@@ -127,13 +128,13 @@ def near_copy_groups(
     ).write.parquet(folder)
     marked = spark.read.parquet(folder)
     first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), F.col("_row").alias("row")))
-    classes = marked.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
+    classes = marked.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n")).checkpoint()
     roots = connected_components(fingerprint_links(classes.select("fingerprint"), bits))
     linked = roots.select(F.col("node").alias("fingerprint"), "root").join(classes, "fingerprint")
     best = linked.groupBy("root").agg(F.min("first").alias("best"))
     best = linked.join(best, "root").select("fingerprint", "best")
-    classes = classes.join(best, "fingerprint", "left").select("fingerprint", F.coalesce("best", "first").alias("_first"))
-    return marked.join(classes, "fingerprint").select(
+    classes = classes.join(best, "fingerprint", "left").select("fingerprint", "n", F.coalesce("best", "first").alias("_first"))
+    return join_counted(marked, classes.checkpoint(), "fingerprint").select(
         *keep,
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("_first.id").alias("component_id"),

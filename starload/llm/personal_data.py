@@ -9,7 +9,7 @@ combination of votes is a secret; a logistic span classifier is trained on those
 likelihoods and on the run's form, and decides.
 
 Spans are found by column expressions.  What reaches the driver is one row per
-combination of votes and features, of which there are at most 2,048.
+combination of votes and features, of which there are at most 256.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ CODE = f"{NAMED}|{PLAIN}|{DOTTED}"
 FEATURES = ("mixed", "spread", "named", "assigned", "quoted", "digits", "long", "hexadecimal")
 LABELERS = FEATURES[:4]
 ROUNDS = 50
+# Characters in each block that a text is cut into for masking.
+BLOCK = 4096
 
 
 def digits_of(value: Column) -> Column:
@@ -191,41 +193,57 @@ def find_personal_data(docs: DataFrame, text: str = "text", result: str = "perso
         _, _, named, assigned, quoted, *_ = features(span)
         return (score > 0) | span["value"].rlike(WEB_TOKEN) | (named & assigned & (quoted | span["value"].rlike("[0-9]")))
 
+    def repeated(codes: Column) -> Column:
+        """The secrets, and other places of those that are too long to be a common word or number."""
+        known = lambda secrets, c: F.exists(secrets, lambda s: (s["value"] == c["value"]) & ((F.length(c["value"]) >= 8) | (s["start"] == c["start"])))
+        return let(F.filter(codes, is_secret), lambda secrets: F.when(F.size(secrets) > 0, F.filter(codes, lambda c: known(secrets, c))))
+
     def add_secrets(base: Column) -> Column:
         others = F.concat(*(base[k] for k in BASE_KINDS))
         apart = lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-        secrets = F.filter(F.filter(code_spans(whole), is_secret), apart)
+        secrets = F.filter(let(code_spans(whole), repeated), apart)
         none = F.array().cast("array<struct<value:string,start:int,end:int,before:string>>")
         return F.struct(*(base[k].alias(k) for k in BASE_KINDS), F.coalesce(secrets, none).alias("secret"))
 
     return docs.withColumn(result, let(base_spans(whole), add_secrets))
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs with every found value in its text replaced by its kind in brackets, such as [email].
+def replace_spans(text: Column, spans: Column) -> Column:
+    """text with each span (start, end, mask) replaced by its mask, and nothing else changed.
 
-    A secret of under 8 characters may be a common word or number, so it is replaced only after its name.
+    Of spans that overlap, the first one's mask stands for all.  The text is cut into blocks
+    once, so that the parts between spans are found without reading it from its start.
     """
-    found = find_personal_data(docs, text, "_found")
 
-    def masks(kind: str) -> Column:
-        def longest_first(s: Column) -> Column:
-            short = (F.length(s["value"]) < 8) & F.lit(kind == "secret")
-            before = F.when(short, s["before"]).otherwise("")
-            return F.struct(
-                (~short).alias("anywhere"),
-                (-F.length(s["value"])).alias("size"),
-                F.concat(before, s["value"]).alias("value"),
-                F.concat(before, F.lit(f"[{kind}]")).alias("mask"),
-            )
-
-        return F.transform(F.col("_found")[kind], longest_first)
-
-    values = F.concat(*map(masks, [*BASE_KINDS, "secret"]))
-    masked = F.aggregate(
-        F.array_sort(F.array_distinct(values)), F.col(text), lambda t, s: F.replace(t, s["value"], s["mask"])
-    )
-    return found.withColumn(text, masked).drop("_found")
+    def join(found: Column, span: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["mask"].alias("mask"))
+        overlap = F.coalesce(span["start"] < last["end"], F.lit(False))
+        return F.when(overlap, F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(longer))).otherwise(F.concat(found, F.array(span)))
+
+    def rebuild(blocks: Column, found: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substring(near, start - first * BLOCK + 1, end - start)
+
+        begin = lambda i: F.when(i > 0, F.get(found, i - 1)["end"]).otherwise(0)
+        parts = F.transform(found, lambda span, i: F.concat(between(begin(i), span["start"]), span["mask"]))
+        return F.concat(F.array_join(parts, ""), between(F.element_at(found, -1)["end"], F.length(text)))
+
+    none = F.array().cast("array<struct<start:int,end:int,mask:string>>")
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    joined = lambda: F.aggregate(F.array_sort(spans), none, join)
+    masked = let(blocks, lambda cut: let(joined(), lambda found: rebuild(cut, found)))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
+
+
+def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """docs with every found span of its text replaced by its kind in brackets, such as [email]."""
+    found = find_personal_data(docs, text, "_found")
+    mask = lambda kind: lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind}]").alias("mask"))
+    spans = F.concat(*(F.transform(F.col("_found")[kind], mask(kind)) for kind in [*BASE_KINDS, "secret"]))
+    return found.withColumn("_spans", spans).withColumn(text, replace_spans(F.col(text), F.col("_spans"))).drop("_found", "_spans")
 
 
 def spans_text(found: Column, kinds) -> Column:

@@ -19,6 +19,14 @@ PAGES = [
         f"<form><label>Mail</label><button>Send</button></form><script>var a = '<p>no</p>'</script><footer>end</footer>",
         f"A title\n\n{LONG}\n\n5 < 6 & café next line link {LONG}",
     ),
+    (
+        f"<body><nav><ul><li><a href=/>Home</a><li><a href=/b>Shop</a></ul></nav><article><h1>Bread</h1><p>{LONG}</p>"
+        f"<ul><li>flour</li><li>{LONG}</li></ul><ol><li>mix, then wait</ol><table><tr><th>what</th><td>500 g</td></tr></table>"
+        f"<pre>bake  --hot</pre><blockquote>{LONG}</blockquote><figure><img src=x><figcaption>A loaf</figcaption></figure>"
+        f"<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds. {LONG}</p></article><div class=sidebar><ul><li>Top ten</li></ul></div>"
+        f"<footer><ul><li><a href=/c>Contact</a></ul></footer>",
+        f"Bread\n\n{LONG}\n\nflour\n\n{LONG}\n\nmix, then wait\n\nwhat\n\n500 g\n\nbake --hot\n\n{LONG}\n\nA loaf\n\nSo a=2 holds. {LONG}",
+    ),
     ("", ""),
     (None, ""),
     ("<!-- only a comment", ""),

@@ -40,3 +40,14 @@ def test_documents_without_any_language_label_are_kept(spark):
     rows = [(1, "some plain words", None), (2, "1 2 3", None), (3, None, None), (4, "other words", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(corpus_pipeline.language_id(spark, docs, "").collect()) == [rows[0], rows[3]]
+
+
+def test_own_columns_keep_their_values(spark):
+    """Also where they are named like a stage's results, and where there is no character count."""
+    rng = random.Random(9)
+    names = ["score", "lang_pred", "fingerprint", "component_id", "First", "n"]
+    rows = [(i, prose(rng), "en", *(f"{name} {i}" for name in names)) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert docs.columns[3:] == names and sorted(map(tuple, docs.collect())) == rows

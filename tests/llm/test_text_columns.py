@@ -88,6 +88,20 @@ def test_dotted_tokens_and_short_passwords_are_masked(spark):
     assert [r.text for r in masked[: len(texts)]] == list(texts.values())
 
 
+def test_masking_changes_only_the_spans(spark):
+    # Made-up addresses and numbers; the same digits also stand inside longer ones.
+    card = "4111 1111 1111 1111"
+    filler = "ä€😀 plain words\n" * 900
+    texts = {
+        "1.2.3.4 and build 1.2.3.4567 and v11.2.3.456": "[ip] and build 1.2.3.4567 and v11.2.3.456",
+        f"card {card}, serial 9{card}77 77 77": f"card [card], serial 9{card}77 77 77",
+        f"{filler}a@b.example{filler}1.2.3.4{filler}": f"{filler}[email]{filler}[ip]{filler}",
+        "": "",
+    }
+    masked = personal_data.mask_personal_data(spark.createDataFrame([*((t,) for t in texts), (None,)], "text string").coalesce(1))
+    assert [r.text for r in masked.collect()] == [*texts.values(), None]
+
+
 def test_votes_separate_reliable_labelers():
     votes = [((True, True, True, True), 50), ((False, False, False, False), 900), ((True, False, False, False), 50)]
     likely = personal_data.estimate_votes(votes)
