@@ -6,6 +6,8 @@ and its result is written as Parquet and read again before the next one starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ from starload.llm.quality import keep_good_texts
 from starload.session import scratch_folder
 
 
+def beside_own_columns(docs: DataFrame, results: set[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """stage(docs) with the columns of docs only, unchanged where the stage's results bear the same names."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in results}
+    return stage(docs.withColumnsRenamed(aside)).select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that break a quality rule."""
     return keep_good_texts(docs)
@@ -28,19 +36,26 @@ def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Where no document names its language there is nothing to learn from, and it stays null.
     """
-    predicted = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs), keep=docs.columns)
-    named = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
-    return predicted.withColumn("lang", F.coalesce("lang", named)).select(docs.columns)
+
+    def name_languages(docs: DataFrame) -> DataFrame:
+        predicted = predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_languages(docs), keep=docs.columns)
+        named = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+        return predicted.withColumn("lang", F.coalesce("lang", named))
+
+    return beside_own_columns(docs, {"lang_pred", "score"}, name_languages)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return near_copy_groups(docs, keep=docs.columns).where("first").select(docs.columns)
+    firsts = lambda docs: near_copy_groups(docs, keep=docs.columns).where("first")
+    return beside_own_columns(docs, {"fingerprint", "component_id", "first"}, firsts)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Masks personal data and secrets, and counts the characters anew."""
+    """Masks personal data and secrets, and counts the characters anew where the documents have their number."""
     masked = mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
