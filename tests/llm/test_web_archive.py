@@ -8,7 +8,6 @@ import hashlib
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starload.llm import web_archive
 from starload.llm.web_archive import archive_pages, find_captures, read_records, site_key
