@@ -21,6 +21,8 @@ from starload.session import checkpoint_root
 
 # Texts on which costs and selectivities are estimated, about.
 SAMPLE_TEXTS = 2000
+# How often a rule is computed for each of them at most, to tell its own time from a job's.
+MOST_REPEATS = 64
 WINDOW_WORDS = 5
 
 
@@ -89,21 +91,47 @@ def passes(rules: Sequence[Rule], text: Column, words: Column) -> Column:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample: int = SAMPLE_TEXTS) -> list[Rule]:
-    """The rules by descending rejections per second, measured on about `sample` texts of docs."""
+    """The rules by descending rejections per second, measured on about `sample` texts of docs.
+
+    Rules that reject none of these texts come last, in the order given.
+    """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
     rows = max(docs.count(), 1)
     texts = texts.sample(min(1.0, sample / rows), seed=1).withColumn("words", words_of(F.col("text"))).checkpoint()
-    worth = {}
-    for rule in rules:
-        rejected = texts.agg(F.avg(rule.breaks(F.col("text"), F.col("words")).cast("double")))
-        rejected.first()  # the first run also compiles code
-        start = time.perf_counter()
-        share = rejected.first()[0] or 0.0
-        worth[rule] = share / (time.perf_counter() - start)
+
+    def broken(rule: Rule) -> Column:
+        return rule.breaks(F.col("text"), F.col("words")).cast("double")
+
+    shares = texts.agg(*(F.coalesce(F.avg(broken(rule)), F.lit(0.0)) for rule in rules)).first()
+    worth = {rule: share and share / own_seconds(texts, broken(rule)) for rule, share in zip(rules, shares)}
     return sorted(rules, key=lambda rule: -worth[rule])
 
 
+def own_seconds(texts: DataFrame, value: Column) -> float:
+    """Seconds to compute a value for all texts, without the time that a job takes anyway.
+
+    The value is computed again and again for each text until that takes longer than the
+    same job with an empty rule, or MOST_REPEATS times.
+    """
+
+    def seconds(value: Column, times: int) -> float:
+        job = texts.select("*", F.explode(F.sequence(F.lit(1), F.lit(times)))).agg(F.avg(value))
+        start = time.perf_counter()
+        job.first()
+        return time.perf_counter() - start
+
+    nothing = F.length("text").cast("double")
+    seconds(nothing, 1), seconds(value, 1)  # the first runs also compile code
+    times = 1
+    while True:
+        idle = seconds(nothing, times)
+        own = seconds(value, times) - idle
+        if own > idle or times >= MOST_REPEATS:
+            return max(own, 1e-6) / times
+        times *= 4
+
+
 def keep_good_texts(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = BASE_RULES + STYLE_RULES) -> DataFrame:
     """The rows of docs whose text breaks no rule.  A null counts as an empty text."""
     rules = order_rules(docs, rules, text)

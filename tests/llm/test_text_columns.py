@@ -123,6 +123,18 @@ def plain_figures(text: str) -> tuple:
     )
 
 
+def breaks_style(text: str, figures: tuple) -> bool:
+    n_words, _, n_symbols, n_dup_lines, _ = figures
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return (
+        n_symbols * 5 > n_words
+        or n_dup_lines * 2 > len(text.split("\n"))
+        or sum(c.isupper() for c in text) * 2 > sum(c.isalpha() for c in text)
+        or sum(a == b for a, b in zip(words, words[1:])) * 10 > 3 * n_words
+        or len(text) > 40 * n_words
+    )
+
+
 def test_quality_figures(spark, docs, tmp_path):
     rng = random.Random(2)
     texts = [t for i, t in enumerate(TEXTS) if i != 10]
@@ -132,7 +144,7 @@ def test_quality_figures(spark, docs, tmp_path):
         want = plain_figures(texts[r.doc_id] or "")
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
         assert r.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
-        assert not (r.base_failed and r.kept)
+        assert r.kept == (not r.base_failed and not breaks_style(texts[r.doc_id] or "", want))
     kept = quality.keep_good_texts(docs.withColumnRenamed("kept", "words"))
     assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [3, 6, 7]
     assert quality.keep_good_texts(docs.limit(0)).count() == 0
@@ -144,6 +156,13 @@ def test_rules_are_ordered_by_rejections_per_second(docs):
     assert quality.order_rules(docs, [never, always]) == [always, never]
 
 
+def test_of_rules_that_reject_alike_the_cheap_one_comes_first(spark):
+    docs = spark.range(300).selectExpr("repeat('one two three four five six ', 100) AS text")
+    costly = quality.Rule("costly", lambda text, words: quality.repeated_words(words) >= 0)
+    cheap = quality.Rule("cheap", lambda text, words: F.size(words) >= 0)
+    assert quality.order_rules(docs, [costly, cheap]) == [cheap, costly]
+
+
 def test_sketches(spark):
     text = " ".join(f"w{i}" for i in range(3000))
     half = " ".join(f"w{i}" for i in range(1500))
@@ -160,6 +179,12 @@ def test_sketches(spark):
     assert len(set(merged) & set(whole)) >= 125
 
 
+def plain_resemblance(a: str, b: str) -> float:
+    words = a.split(), b.split()
+    x, y = ({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))} for w in words)
+    return len(x & y) / len(x | y) if x or y else 1.0
+
+
 def test_every_document_meets_its_successor(spark, tmp_path):
     rng = random.Random(6)
     ids = [None, *rng.sample(range(10_000), 299)]
@@ -174,6 +199,9 @@ def test_every_document_meets_its_successor(spark, tmp_path):
         text, n = texts[i], len(texts[i]) // 4
         edited = text[: len(text) - n] + texts[following][:n]
         assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        # Texts this short have fewer shingles than a sketch has hashes, so likeness is exact.
+        assert got[i].near_edited == pytest.approx(plain_resemblance(text, edited))
+        assert got[i].near_next == pytest.approx(plain_resemblance(text, texts[following]))
 
 
 def test_matches_keep_their_places(docs):
