@@ -1,8 +1,8 @@
 """Language identification by known words first, then by ever shorter letter groups.
 
-The classifier is fitted on a bounded sample of labelled texts: at most
-TEXTS_PER_LANGUAGE of each language, about, drawn row by row from the whole table.
-A known word scores its log frequency in each language.  An unseen word scores the mean
+The classifier is fitted on a bounded sample of labelled texts, drawn row by row from the
+whole table: about TEXTS_PER_LANGUAGE of each language at most, and about
+CHARACTERS_PER_LANGUAGE in them.  Every word of the sample is known.  A known word scores its log frequency in each language.  An unseen word scores the mean
 over its letter groups of the greatest length at which any group is known.
 """
 
@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 from starload.llm.texts import Numbered, map_texts, read_documents
 
 TEXTS_PER_LANGUAGE = 4000
-# A word is known from this many occurrences in the sample.
-KNOWN_FROM = 3
+CHARACTERS_PER_LANGUAGE = 20_000_000
 LONGEST_GROUP = 4
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
 
 
-def labelled_sample(labelled: DataFrame, lang: str, per_language: int) -> DataFrame:
-    """About per_language texts of each language, or all where there are fewer."""
-    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+def labelled_sample(labelled: DataFrame, per_language: int, characters: int = CHARACTERS_PER_LANGUAGE) -> DataFrame:
+    """About per_language texts of each `lang`, or fewer where these would hold more characters."""
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.length("text").cast("long"))).collect()
     if not sizes:
         return labelled
-    shares = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, per_language / n))])
-    return labelled.where(F.rand(1) < shares[F.col(lang)])
+    share = lambda n, length: min(1.0, per_language / n, characters / max(length, 1))
+    shares = F.create_map(*[F.lit(v) for lang, n, length in sizes for v in (lang, share(n, length))])
+    return labelled.where(F.rand(1) < shares[F.col("lang")])
 
 
 class LanguageModel:
@@ -77,7 +77,7 @@ def add_rows(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model of the languages named in `lang`; rows without text or language teach nothing."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sample = labelled_sample(labelled, "lang", per_language)
+    sample = labelled_sample(labelled, per_language)
     words = (
         sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("unit"))
         .groupBy("lang", "unit")
@@ -102,13 +102,7 @@ def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TE
     totals = {(r[0], r[1]): r[2:] for r in units.groupBy("kind", "lang").agg(F.sum("n"), F.count("*")).collect()}
     languages = sorted({lang for _, lang in totals})
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"_{i}") for i, lang in enumerate(languages)]
-    known = (
-        units.groupBy("kind", "unit")
-        .agg(F.sum("n").alias("n"), *by_language)
-        .where(F.col("n") >= KNOWN_FROM)
-        .orderBy(F.col("kind") == 0, F.desc("n"), "kind", "unit")
-        .toArrow()
-    )
+    known = units.groupBy("kind", "unit").agg(F.count("*"), *by_language).toArrow()
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP + 1)]
     for row, (kind, unit) in enumerate(zip(known["kind"].to_pylist(), known["unit"].to_pylist())):
         rows[kind][unit] = row

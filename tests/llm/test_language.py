@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from collections import Counter, defaultdict
 
 from starload.llm.language import document_languages, fit_languages, labelled_sample, predict_languages
 
@@ -28,6 +31,37 @@ def test_known_words_and_letters(spark):
     assert got[8][1] == 0.5 and got[5][1] == 0
 
 
+def test_scores_match_plain_counts(spark):
+    # Made-up languages, each text with a word that occurs once.
+    labelled = [("ab ab ba cd", "one"), ("ab dc dc ce", "two"), ("dd ba", "two")]
+    counts = defaultdict(Counter)
+    for text, lang in labelled:
+        for word in text.split():
+            counts[0, lang][word] += 1
+            for n in range(1, 5):
+                marked = f"^{word}$" if n > 1 else word
+                counts[n, lang].update(marked[i : i + n] for i in range(len(marked) - n + 1))
+
+    def score(word, lang):
+        known = lambda n, unit: any(unit in counts[n, other] for other in ("one", "two"))
+        value = lambda n, unit: math.log((counts[n, lang][unit] + 0.5) / (counts[n, lang].total() + 0.5 * len(counts[n, lang]) + 1))
+        if known(0, word):
+            return value(0, word)
+        for n in range(4, 0, -1):
+            marked = f"^{word}$" if n > 1 else word
+            if groups := [g for i in range(len(marked) - n + 1) if known(n, g := marked[i : i + n])]:
+                return sum(value(n, g) for g in groups) / len(groups)
+        return 0
+
+    model = fit_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    texts = ["ab", "cd ce", "abc", "xdc. dc", "Ba zz ec", "q", "dab ab-dd eee"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in predict_languages(docs, model).collect():
+        one, two = (sum(score(w, lang) for w in re.findall("[a-z]+", texts[r.doc_id].lower())) for lang in ("one", "two"))
+        assert r.lang_pred == ("one" if one >= two else "two")
+        assert math.isclose(r.score, 1 / (1 + math.exp(-abs(one - two))), abs_tol=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = fit_languages(empty)
@@ -38,11 +72,12 @@ def test_nothing_to_learn_from(spark):
 
 def test_copies_do_not_enter_the_sample_together(spark):
     copies = spark.range(20_000).selectExpr("'same text' AS text", "'en' AS lang")
-    assert 800 < labelled_sample(copies, "lang", 1000).count() < 1200
+    assert 800 < labelled_sample(copies, 1000).count() < 1200
+    assert 800 < labelled_sample(copies, 20_000, characters=9000).count() < 1200
 
 
-def test_every_repeated_word_is_known(spark):
+def test_every_word_is_known(spark):
     # Made-up words.
     words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(110_000)]
-    labelled = spark.createDataFrame([(" ".join(words), "en")] * 3, "text string, lang string")
+    labelled = spark.createDataFrame([(" ".join(words), "en")], "text string, lang string")
     assert len(fit_languages(labelled).units[0]) == len(words)
