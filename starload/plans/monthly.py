@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.operators.fact import sales_fact
 from starload.plans.oracle_sql import FACT_COLUMNS_SQL, REPLAY_CTE
-from starload.plans.staging import increment_batches
+from starload.plans.staging import increment_batches, store_orders_by_batch
 from starload.plans.warehouse import stored_fact
 from starload.session import fresh_database
 from starload.sinks.monthly import BEFORE_EXTRACTS, MonthlyFact
@@ -17,7 +17,8 @@ def load_all_batches(fact: MonthlyFact, sources: Sources) -> None:
     """The stored rows, the initial extract whole, then each later extract after the mark."""
     fact.create()
     fact.load(stored_fact(sources.staged_sales_order), BEFORE_EXTRACTS, cut=False)
-    header, detail = sources.order_header, sources.order_detail
+    orders = store_orders_by_batch(fact.spark, sources)
+    header, detail = orders.order_header, orders.order_detail
     fact.load(sales_fact(header, detail, 0), 0, cut=False)
     for batch in increment_batches(header):
         fact.load(sales_fact(header, detail, batch), batch)

@@ -288,6 +288,11 @@ def duplicate_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup.duplicate_copies(stored_fact(Sources(spark, sf_dir).staged_sales_order))
 
 
+def surplus_fact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every copy of a stored fact row beyond its first, numbered from 2: the rows that duplicate removal deletes."""
+    return dedup.number_duplicates(stored_fact(Sources(spark, sf_dir).staged_sales_order)).where("copy_no > 1")
+
+
 def missing_value_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing values per extract column."""
     s = Sources(spark, sf_dir)
@@ -376,6 +381,11 @@ DUPLICATE_COPIES_SQL = f"""
 SELECT {FACT_COLUMNS_SQL}, count(*) AS copies FROM staged_sales_order
 GROUP BY ALL HAVING count(*) > 1"""
 
+SURPLUS_FACT_COPIES_SQL = f"""
+SELECT * FROM (
+    SELECT {FACT_COLUMNS_SQL}, row_number() OVER (PARTITION BY {FACT_COLUMNS_SQL}) AS copy_no FROM staged_sales_order)
+WHERE copy_no > 1"""
+
 TAX_OVERCOUNT_BY_ORDER_SQL = "WITH" + BATCH_FACTS_CTE + """
 SELECT sales_order_id, batch_no, count(*) AS lines, max(tax_amt) AS header_tax,
        CAST(sum(tax_amt) AS DECIMAL(38,4)) AS fact_tax

@@ -19,17 +19,25 @@ already moved past rows loaded by the stopped run.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import dims
 from starload.operators.current import customer_current_view
-from starload.operators.fact import JOIN_KEYS, batch_facts, dated_orders, sales_fact
+from starload.operators.fact import (
+    FACT_DETAIL_COLUMNS,
+    FACT_HEADER_COLUMNS,
+    JOIN_KEYS,
+    batch_facts,
+    dated_orders,
+    sales_fact,
+)
 from starload.operators.marks import after_mark, high_water_mark
 from starload.plans.oracle_sql import BATCH_FACTS_CTE, REPLAY_CTE, text, ts
 from starload.schemas import CUSTOMER, FACT_COLUMNS, PRODUCT, SALES_ORDER, TargetTable
-from starload.session import checkpoint_root, fresh_database
+from starload.session import checkpoint_root, fresh_database, scratch_folder
 from starload.sinks import catalog
 from starload.sources import Sources, bind_columns
 
@@ -193,6 +201,29 @@ def increment_batches(header: DataFrame) -> list[int]:
     return sorted(r["batch_no"] for r in rows)
 
 
+@dataclass
+class OrdersByBatch:
+    """Order headers and lines stored by batch, so that each load reads only the files of its own."""
+
+    order_header: DataFrame
+    order_detail: DataFrame
+
+
+def store_orders_by_batch(spark: SparkSession, sources: Sources) -> OrdersByBatch:
+    """Copies the columns that the fact needs into one folder per batch, in one pass over each extract."""
+    folder = scratch_folder(spark, "orders-by-batch")
+
+    def stored(extract: DataFrame, columns: dict[str, str], name: str) -> DataFrame:
+        rows = bind_columns(extract, columns, name)
+        rows.write.partitionBy("batch_no").parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return OrdersByBatch(
+        stored(sources.order_header, FACT_HEADER_COLUMNS, "order_header"),
+        stored(sources.order_detail, FACT_DETAIL_COLUMNS, "order_detail"),
+    )
+
+
 # -- jobs -------------------------------------------------------------------------
 
 
@@ -280,15 +311,15 @@ def staging_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loader.table(SALES_ORDER)
 
 
-def replayed_loader(spark: SparkSession, sf_dir: str, purpose: str) -> tuple[StagingLoader, Sources]:
+def replayed_loader(spark: SparkSession, sf_dir: str, purpose: str) -> tuple[StagingLoader, OrdersByBatch]:
     """A loader whose fact holds every batch, loaded in order, without repeated rows."""
     loader, s = loader_for(spark, sf_dir, purpose, [SALES_ORDER])
-    loader.create_tables()
-    loader.load_initial(s.order_header, s.order_detail)
-    for batch in increment_batches(s.order_header):
-        loader.load_increment(s.order_header, s.order_detail, batch)
+    orders = store_orders_by_batch(spark, s)
+    loader.load_initial(orders.order_header, orders.order_detail)
+    for batch in increment_batches(orders.order_header):
+        loader.load_increment(orders.order_header, orders.order_detail, batch)
     loader.remove_duplicates()
-    return loader, s
+    return loader, orders
 
 
 def replay_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -299,8 +330,8 @@ def replay_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backfill_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact once the rows that the marks dropped are added to it."""
-    loader, s = replayed_loader(spark, sf_dir, "backfill")
-    loader.backfill(s.order_header, s.order_detail)
+    loader, orders = replayed_loader(spark, sf_dir, "backfill")
+    loader.backfill(orders.order_header, orders.order_detail)
     return loader.table(SALES_ORDER)
 
 

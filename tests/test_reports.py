@@ -21,6 +21,7 @@ CASES = [
     (quality.customer_attribute_changes, quality.CUSTOMER_ATTRIBUTE_CHANGES_SQL),
     (quality.reused_order_ids, quality.REUSED_ORDER_IDS_SQL),
     (quality.duplicate_copies, quality.DUPLICATE_COPIES_SQL),
+    (quality.surplus_fact_copies, quality.SURPLUS_FACT_COPIES_SQL),
     (quality.missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
     (quality.tax_overcount_by_order, quality.TAX_OVERCOUNT_BY_ORDER_SQL),
     (quality.detail_fanout_orders, quality.DETAIL_FANOUT_ORDERS_SQL),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starload.operators.fact import sales_fact
 from starload.plans import staging, warehouse
 from starload.sinks.catalog import replace_with_distinct
+from starload.sources import Sources
 from tests.compare import assert_same_rows
 from tests.conftest import duckdb_over
 
@@ -74,3 +76,12 @@ def test_rerun_changes_nothing(spark, small_dir):
     loader.run(s)
     assert_same_rows(loader.table(staging.SALES_ORDER), once)
     assert_same_rows(loader.table(staging.CUSTOMER), customers)
+
+
+def test_a_load_reads_only_the_files_of_its_batch(spark, small_dir):
+    sources = Sources(spark, small_dir)
+    orders = staging.store_orders_by_batch(spark, sources)
+    fact = sales_fact(orders.order_header, orders.order_detail, 1)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(batch_no") == 2
+    assert_same_rows(fact, [tuple(r) for r in sales_fact(sources.order_header, sources.order_detail, 1).collect()])
