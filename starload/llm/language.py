@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from starload.llm.texts import Numbered, map_texts, read_documents
 TEXTS_PER_LANGUAGE = 4000
 CHARACTERS_PER_LANGUAGE = 20_000_000
 LONGEST_GROUP = 4
+# The seed of Spark's xxhash64.
+HASH_SEED = 42
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}+")
@@ -37,32 +40,38 @@ def labelled_sample(labelled: DataFrame, per_language: int, characters: int = CH
 
 
 class LanguageModel:
-    """Log frequencies of words and letter groups, one value per language."""
+    """Log frequencies of words and letter groups, one value per language.
 
-    def __init__(self, units: list[dict[str, int]], counts: np.ndarray, totals: dict, languages: list[str]):
-        """units: rows of counts by word, then by letter group of length 1, 2 ...; counts: a column per language.
+    Words are kept as 64-bit hashes, since every task holds the whole vocabulary.
+    """
+
+    def __init__(self, words: np.ndarray, groups: list[dict[str, int]], counts: np.ndarray, totals: dict, languages: list[str]):
+        """words: ascending hashes; groups: rows of counts by letter group, of length 1, 2 ...
 
-        totals: (kind, language) to occurrences and distinct units, kind being the place in units.
+        counts has a column per language, and the words' rows come first.  totals: (kind, language)
+        to occurrences and distinct units, kind being 0 for words and a letter group's length.
         """
-        self.units, self.languages = units, languages
+        self.words, self.groups, self.languages = words, groups, languages
         self.scores = np.log(counts + 0.5)
-        for kind, rows in enumerate(units):
+        for kind, rows in enumerate([range(len(words)), *(g.values() for g in groups)]):
             size = np.array([totals.get((kind, lang), (0, 0)) for lang in languages]).reshape(-1, 2)
-            self.scores[list(rows.values())] -= np.log(size[:, 0] + 0.5 * size[:, 1] + 1)
+            self.scores[list(rows)] -= np.log(size[:, 0] + 0.5 * size[:, 1] + 1)
 
-    def rows_of(self, word: str) -> list[int]:
-        """The word's row, or else the rows of its known letter groups of the greatest length; maybe none."""
-        if (row := self.units[0].get(word)) is not None:
-            return [row]
+    def group_rows(self, word: str) -> list[int]:
+        """The rows of the word's known letter groups of the greatest length; maybe none."""
         for n in range(LONGEST_GROUP, 0, -1):
-            known, marked = self.units[n], f"^{word}$" if n > 1 else word
+            known, marked = self.groups[n - 1], f"^{word}$" if n > 1 else word
             if rows := [known[g] for i in range(len(marked) - n + 1) if (g := marked[i : i + n]) in known]:
                 return rows
         return []
 
     def score_words(self, words: list[str]) -> np.ndarray:
-        """A row for each word, the mean of its rows; zeros if not even one of its letters is known."""
-        rows = [self.rows_of(w) for w in words]
+        """A row for each word: its own if known, or else the mean of its letter groups' rows; zeros without any."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode(), HASH_SEED) for w in words), "u8", len(words))
+        places = np.searchsorted(self.words, hashes)
+        known = np.append(self.words, np.uint64(0))[places] == hashes
+        known &= places < len(self.words)
+        rows = [[at] if k else self.group_rows(w) for w, at, k in zip(words, places.tolist(), known.tolist())]
         sizes = np.array([len(r) for r in rows], int)
         each = np.repeat(np.arange(len(words)), sizes)
         used = self.scores[np.fromiter(chain.from_iterable(rows), int, len(each))] / sizes[each][:, None]
@@ -102,12 +111,15 @@ def fit_languages(labelled: DataFrame, text="text", lang="lang", per_language=TE
     totals = {(r[0], r[1]): r[2:] for r in units.groupBy("kind", "lang").agg(F.sum("n"), F.count("*")).collect()}
     languages = sorted({lang for _, lang in totals})
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"_{i}") for i, lang in enumerate(languages)]
-    known = units.groupBy("kind", "unit").agg(F.count("*"), *by_language).toArrow()
-    rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP + 1)]
-    for row, (kind, unit) in enumerate(zip(known["kind"].to_pylist(), known["unit"].to_pylist())):
-        rows[kind][unit] = row
-    counts = [known[f"_{i}"].to_numpy() for i in range(len(languages))]
-    return LanguageModel(rows, np.stack(counts, axis=1) if counts else np.zeros((0, 0)), totals, languages)
+    words = units.where("kind = 0").groupBy(F.xxhash64("unit").alias("hash")).agg(F.count("*"), *by_language).toArrow()
+    groups = units.where("kind > 0").groupBy("kind", "unit").agg(F.count("*"), *by_language).toArrow()
+    hashes = words["hash"].to_numpy().view("u8")
+    order = np.argsort(hashes)
+    rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP)]
+    for row, (kind, unit) in enumerate(zip(groups["kind"].to_pylist(), groups["unit"].to_pylist()), len(hashes)):
+        rows[kind - 1][unit] = row
+    counts = [np.concatenate([words[f"_{i}"].to_numpy()[order], groups[f"_{i}"].to_numpy()]) for i in range(len(languages))]
+    return LanguageModel(hashes[order], rows, np.stack(counts, axis=1) if counts else np.zeros((0, 0)), totals, languages)
 
 
 def _part(text: Column, n: int):

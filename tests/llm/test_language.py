@@ -80,4 +80,4 @@ def test_every_word_is_known(spark):
     # Made-up words.
     words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(110_000)]
     labelled = spark.createDataFrame([(" ".join(words), "en")], "text string, lang string")
-    assert len(fit_languages(labelled).units[0]) == len(words)
+    assert len(fit_languages(labelled).words) == len(words)
