@@ -59,7 +59,9 @@ def _spanning_links(values: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray,
 def fingerprint_links(fingerprints: DataFrame, bits: int = MOST_BITS, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that connect all distinct values of `fingerprint` at most `bits` (3 or fewer) bits apart.
 
-    Values that are connected by other links may lack a link of their own.
+    Values that are connected by other links may lack a link of their own.  Spark takes the
+    filed fingerprints for a table as small as the fingerprints themselves, so the join
+    names its method; it would otherwise broadcast them all through the driver.
     """
     if not 0 <= bits <= 3:
         raise ValueError("halves one bit apart only find fingerprints up to 3 bits apart")
@@ -74,7 +76,7 @@ def fingerprint_links(fingerprints: DataFrame, bits: int = MOST_BITS, block: int
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block)
     pairs = (
-        filed.join(shared, "key")
+        filed.join(shared.hint("merge"), "key")
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint")
@@ -130,10 +132,10 @@ def near_copy_groups(
     first = F.min(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), F.col("_row").alias("row")))
     classes = marked.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n")).checkpoint()
     roots = connected_components(fingerprint_links(classes.select("fingerprint"), bits))
-    linked = roots.select(F.col("node").alias("fingerprint"), "root").join(classes, "fingerprint")
+    linked = roots.select(F.col("node").alias("fingerprint"), "root").join(classes.hint("merge"), "fingerprint")
     best = linked.groupBy("root").agg(F.min("first").alias("best"))
-    best = linked.join(best, "root").select("fingerprint", "best")
-    classes = classes.join(best, "fingerprint", "left").select("fingerprint", "n", F.coalesce("best", "first").alias("_first"))
+    best = linked.join(best.hint("merge"), "root").select("fingerprint", "best")
+    classes = classes.join(best.hint("merge"), "fingerprint", "left").select("fingerprint", "n", F.coalesce("best", "first").alias("_first"))
     return join_counted(marked, classes.checkpoint(), "fingerprint").select(
         *keep,
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

@@ -48,6 +48,14 @@ def test_links_reach_every_pair(spark):
         assert brute_components(links, values) == brute_components(near, values)
 
 
+def test_filed_fingerprints_are_not_broadcast(spark):
+    """They are over thirty times as many as the fingerprints, which Spark's estimate of their size leaves out."""
+    links = fingerprint_links(spark.range(0, 4000, 7).withColumnRenamed("id", "fingerprint").checkpoint())
+    assert links.count() > 0
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_by_definition():
     def slow(text):
         words = text.lower().split(" ")
