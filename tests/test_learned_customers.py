@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,29 @@ def test_groups_are_learned(spark, monkeypatch, block):
     assert all(sorted(r["rank"] for r in got if r.customer_id == c) == [*range(1, 11)] for c in (0, 5))
 
 
+def test_best_products_against_scoring_all(spark, monkeypatch):
+    """Passing over products and scoring in tiles and blocks leaves out none of the best."""
+    monkeypatch.setattr(recommendations, "TILE", 8)
+    monkeypatch.setattr(recommendations, "BLOCK_PRODUCTS", 50)
+    weights = (0.0, 1.0, 30.0)
+    model = recommendations.Recommender(spark.createDataFrame(grouped_purchases(random.Random(4)), SCHEMA))
+    items, fits = model.items.collect(), {r.customer_no: np.array(r.fit) for r in model.fits.collect()}
+    own = {}
+    for r in model.bought.collect():
+        own.setdefault((r.customer_no, r.customer_id), set()).add(r.product_id)
+    got = {r.customer_id: [(b.weight, b["rank"], b.product_id, round(b.score, 3)) for b in r.best] for r in model.best(weights, 5).collect()}
+    assert len(got) == len(own) == 120
+    for (number, customer), bought in own.items():
+        for weight in weights:
+            scores = {i.product_id: i.share + weight * float(fits[number] @ np.array(i.features)) for i in items if i.product_id not in bought}
+            want = sorted(scores.values(), reverse=True)[:5]
+            named = [b for b in got[customer] if b[0] == weight]
+            assert [b[1] for b in named] == [1, 2, 3, 4, 5]
+            assert all(abs(s - scores[p]) < 2e-3 and abs(s - w) < 2e-3 for (_, _, p, s), w in zip(named, want))
+            if not weight:
+                assert [b[2] for b in named] == sorted(scores, key=lambda p: (-scores[p], p))[:5]
+
+
 def test_no_purchases(spark):
     assert recommend(spark.createDataFrame([], SCHEMA)).count() == 0
     assert reorder_scores(spark.createDataFrame([], SCHEMA)).count() == 0
