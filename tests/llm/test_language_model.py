@@ -123,3 +123,12 @@ def test_scores_against_a_plain_model(spark):
         words = [*text.split(), ""]
         want = sum(math.log10(probability(u, w)) for u, w in zip(["", *words], words))
         assert abs(got[100 + i] - want) < 0.1 * len(words), (text, got[100 + i], want)
+
+
+def test_pairs_learned_once_count(spark):
+    # Made-up texts: every word is frequent, but its pairs with others occur once each.
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{i}" for i in rng.permutation(60)) for _ in range(8)]
+    docs = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, " ".join(f"w{i}" for i in rng.permutation(60)), False) for i in range(8)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(docs, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert min(got[i] for i in range(8)) > max(got[100 + i] for i in range(8)) + 10
