@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from starload.llm import language_model
 from starload.llm.language_model import document_scores, score_texts, seat
 
 
@@ -132,3 +133,18 @@ def test_pairs_learned_once_count(spark):
     docs = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, " ".join(f"w{i}" for i in rng.permutation(60)), False) for i in range(8)]
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(docs, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
     assert min(got[i] for i in range(8)) > max(got[100 + i] for i in range(8)) + 10
+
+
+def test_pairs_learned_once_are_not_stored(spark, monkeypatch):
+    # Made-up texts without a repeated pair: what is stored must grow with the words, not with the pairs.
+    rng, rows, store = np.random.default_rng(9), [], language_model.stored
+
+    def counted(*args, **named):
+        kept = store(*args, **named)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    texts = [(i, " ".join(f"w{j}" for j in rng.permutation(200))) for i in range(10)]
+    assert score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)).count() == 10
+    assert max(rows) < 500
